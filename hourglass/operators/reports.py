@@ -203,7 +203,9 @@ def monthly_reports(ledger: Ledger, first_month: dt.date | str, last_month: dt.d
         F.col("all_start").alias("start"), F.col("all_end").alias("end"), F.col("all_total").alias("total_s"))
 
     monthly_keys = base.filter(F.col("monthly")).select(OWNER, "task_id")
-    mframes = frames.join(monthly_keys, [OWNER, "task_id"], "left_semi").filter(F.col("end_ts").isNotNull())
+    # Frames with a known local end; a NULL bound would vanish inside least/greatest.
+    mframes = (frames.join(monthly_keys, [OWNER, "task_id"], "left_semi")
+               .filter(F.col("end_local").isNotNull() & F.col("start_local").isNotNull()))
     # end_local > lo_k  <=>  k <= month(end_local - 1us); suffix minimum of starts.
     starts = (
         mframes.withColumn("bucket", F.least(_trunc_month("end_local", True), F.lit(after_last)))

@@ -2,7 +2,7 @@
 
 Reports mix UTC dates with local wall-clock times, so the session time zone is
 pinned to UTC before any plan is built.  Jobs that persist results write under
-one output root: the ``hourglass.output.dir`` setting when given, otherwise a
+one output root: the ``spark.hourglass.output.dir`` setting when given, otherwise a
 folder inside the cluster's shared ``spark.checkpoint.dir``.
 """
 
@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "hourglass.output.dir"
+OUTPUT_DIR_CONF = "spark.hourglass.output.dir"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
