@@ -55,18 +55,23 @@ def ordinal(df: DataFrame, keys: Sequence[str], order_col: str, out: str,
 def running(df: DataFrame, keys: Sequence[str], order_col: str,
             sums: dict[str, Column] | None = None,
             lasts: dict[str, Column] | None = None,
-            inclusive: bool = False, chunk: int = CHUNK) -> DataFrame:
+            inclusive: bool = False, chunk: int = CHUNK,
+            bucket: Column | None = None) -> DataFrame:
     """Adds prefix aggregates over each key's rows ordered by ``order_col``.
 
     ``sums`` maps an output name to an expression summed over the preceding
     rows; ``lasts`` maps an output name to an expression whose latest non-NULL
     value among the preceding rows is taken.  With ``inclusive`` the current row
     counts as preceding itself.  ``order_col`` values must be distinct per key.
+
+    Rows are chunked by ``order_col`` value ranges of ``chunk``, or by ``bucket``
+    when given: any expression that never decreases along ``order_col`` within
+    a key (a day number for time-ordered logs, for instance).
     """
     keys = list(keys)
     sums = sums or {}
     lasts = lasts or {}
-    staged = df.withColumn(_BUCKET, _bucket(order_col, chunk))
+    staged = df.withColumn(_BUCKET, bucket if bucket is not None else _bucket(order_col, chunk))
     for name, expr in {**sums, **lasts}.items():
         staged = staged.withColumn(f"__v_{name}", expr)
     chunk_keys = keys + [_BUCKET]
