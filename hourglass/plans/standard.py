@@ -207,3 +207,9 @@ def date_literal(value: str) -> dt.date:
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]
+
+
+def answer_period_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers every row of ``period_requests`` for its owner (see ``operators.period_requests``)."""
+    from hourglass.operators import period_requests
+    return period_requests.answer(_ledger(spark, tables_dir), L.read_table(spark, tables_dir, "period_requests"))

@@ -55,3 +55,14 @@ def output_root(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job; runs never overwrite each other."""
     return os.path.join(output_root(spark), job, uuid.uuid4().hex)
+
+
+def cut(df):
+    """Materialises ``df`` in the checkpoint folder and returns it with a short lineage.
+
+    Used between the phases of multi-step jobs so that later phases plan
+    against a scan instead of re-analysing (and on failure recomputing) the
+    whole history; the data survives the loss of any executor.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
