@@ -117,12 +117,14 @@ def _report_answers(led: Ledger, req: DataFrame) -> DataFrame:
     lo, hi = span["lo"], span["hi"]
     if (hi.year - lo.year) * 12 + hi.month - lo.month >= MAX_REPORT_MONTHS:
         raise ValueError("report requests span too many months for one bulk answer")
-    owners = wanted.select(OWNER).distinct()
-    scoped = Ledger(led.projects.join(owners, OWNER, "left_semi"), led.tasks.join(owners, OWNER, "left_semi"),
-                    led.frames.join(owners, OWNER, "left_semi"), is_clean=True)
-    flagged = reports.monthly_reports(scoped, lo, hi).withColumn("all_monthly", F.lit(False))
-    every = reports.monthly_reports(scoped, lo, hi, all_monthly=True).withColumn("all_monthly", F.lit(True))
-    rows = flagged.unionByName(every).withColumnRenamed("month", "month")
+    def scoped(all_monthly: bool) -> Ledger:
+        owners = wanted.filter(F.col("all_monthly") == all_monthly).select(OWNER).distinct()
+        return Ledger(led.projects.join(owners, OWNER, "left_semi"), led.tasks.join(owners, OWNER, "left_semi"),
+                      led.frames.join(owners, OWNER, "left_semi"), is_clean=True)
+
+    flagged = reports.monthly_reports(scoped(False), lo, hi).withColumn("all_monthly", F.lit(False))
+    every = reports.monthly_reports(scoped(True), lo, hi, all_monthly=True).withColumn("all_monthly", F.lit(True))
+    rows = flagged.unionByName(every)
     return (wanted.join(rows, [OWNER, "month", "all_monthly"])
             .groupBy("request_id").agg(F.count(F.lit(1)).alias("n_rows"),
                                        F.sum("total_s").cast("long").alias("seconds")))

@@ -206,34 +206,39 @@ def monthly_reports(ledger: Ledger, first_month: dt.date | str, last_month: dt.d
     # Frames with a known local end; a NULL bound would vanish inside least/greatest.
     mframes = (frames.join(monthly_keys, [OWNER, "task_id"], "left_semi")
                .filter(F.col("end_local").isNotNull() & F.col("start_local").isNotNull()))
-    # end_local > lo_k  <=>  k <= month(end_local - 1us); suffix minimum of starts.
-    starts = (
-        mframes.withColumn("bucket", F.least(_trunc_month("end_local", True), F.lit(after_last)))
-        .filter(F.col("bucket") >= F.lit(first))
-        .groupBy(OWNER, "task_id", "bucket").agg(F.min("start_local").alias("b_start"))
-    )
-    # end_local < hi_k  <=>  month(end_local) <= k; prefix maximum of ends.
-    ends = (
-        mframes.withColumn("bucket", F.greatest(_trunc_month("end_local"), F.lit(before)))
-        .filter(F.col("bucket") <= F.lit(last))
-        .groupBy(OWNER, "task_id", "bucket").agg(F.max("end_local").alias("b_end"))
-    )
-    # start_local > lo_k and end_local < hi_k  <=>  month(end_local) <= k <= month(start_local - 1us).
-    inside = (
-        mframes.withColumn("k_lo", F.greatest(_trunc_month("end_local"), F.lit(first)))
-        .withColumn("k_hi", F.least(_trunc_month("start_local", True), F.lit(last)))
-        .filter(F.col("k_lo") <= F.col("k_hi"))
-        .select(OWNER, "task_id", "dur_s",
-                F.explode(F.sequence("k_lo", "k_hi", F.expr("INTERVAL 1 MONTH"))).alias("bucket"))
-        .groupBy(OWNER, "task_id", "bucket").agg(F.sum("dur_s").alias("b_total"))
+    # One row per frame and month bucket it contributes to, then one aggregation:
+    #   end_local > lo_k  <=>  k <= month(end_local - 1us)   (suffix minimum of starts)
+    #   end_local < hi_k  <=>  month(end_local) <= k         (prefix maximum of ends)
+    #   start_local > lo_k and end_local < hi_k
+    #                     <=>  month(end_local) <= k <= month(start_local - 1us)   (sums)
+    start_bucket = F.least(_trunc_month("end_local", True), F.lit(after_last))
+    end_bucket = F.greatest(_trunc_month("end_local"), F.lit(before))
+    k_lo = F.greatest(_trunc_month("end_local"), F.lit(first))
+    k_hi = F.least(_trunc_month("start_local", True), F.lit(last))
+    contributions = F.concat(
+        F.array(
+            F.struct(start_bucket.alias("bucket"), F.col("start_local").alias("s"),
+                     F.lit(None).cast("timestamp_ntz").alias("e"), F.lit(None).cast("long").alias("d")),
+            F.struct(end_bucket.alias("bucket"), F.lit(None).cast("timestamp_ntz").alias("s"),
+                     F.col("end_local").alias("e"), F.lit(None).cast("long").alias("d"))),
+        F.transform(
+            F.when(k_lo <= k_hi, F.sequence(k_lo, k_hi, F.expr("INTERVAL 1 MONTH")))
+            .otherwise(F.array().cast("array<date>")),
+            lambda k: F.struct(k.alias("bucket"), F.lit(None).cast("timestamp_ntz").alias("s"),
+                               F.lit(None).cast("timestamp_ntz").alias("e"), F.col("dur_s").alias("d"))))
+    buckets = (
+        mframes.select(OWNER, "task_id", F.explode(contributions).alias("c"))
+        .filter(F.col("c.bucket").between(F.lit(before), F.lit(after_last)))
+        .groupBy(OWNER, "task_id", F.col("c.bucket").alias("bucket"))
+        .agg(F.min(F.when(F.col("c.bucket") >= F.lit(first), F.col("c.s"))).alias("b_start"),
+             F.max(F.when(F.col("c.bucket") <= F.lit(last), F.col("c.e"))).alias("b_end"),
+             F.sum("c.d").alias("b_total"))
     )
     grid_months = [before] + months + [after_last]
     grid = (
         base.filter(F.col("monthly")).select(OWNER, "task_id")
         .select(OWNER, "task_id", F.explode(F.array(*[F.lit(m) for m in grid_months])).alias("bucket"))
-        .join(starts, [OWNER, "task_id", "bucket"], "left")
-        .join(ends, [OWNER, "task_id", "bucket"], "left")
-        .join(inside, [OWNER, "task_id", "bucket"], "left")
+        .join(buckets, [OWNER, "task_id", "bucket"], "left")
     )
     per_task = Window.partitionBy(OWNER, "task_id").orderBy("bucket")
     grid = (
