@@ -27,13 +27,15 @@ def _bucket(order_col: str, chunk: int) -> Column:
 
 
 def ordinal(df: DataFrame, keys: Sequence[str], order_col: str, out: str,
-            chunk: int = CHUNK) -> DataFrame:
+            chunk: int = CHUNK, bucket: Column | None = None) -> DataFrame:
     """Adds ``out``: zero-based position of each row among its key's rows by ``order_col``.
 
-    ``order_col`` must be an integer column whose values are distinct within a key.
+    ``order_col`` must be an integer column whose values are distinct within a
+    key.  Rows are chunked by ``order_col`` value ranges of ``chunk``, or by
+    ``bucket`` when given (an expression that never decreases along ``order_col``).
     """
     keys = list(keys)
-    with_bucket = df.withColumn(_BUCKET, _bucket(order_col, chunk))
+    with_bucket = df.withColumn(_BUCKET, bucket if bucket is not None else _bucket(order_col, chunk))
     chunk_keys = keys + [_BUCKET]
     before = (
         with_bucket.groupBy(*chunk_keys).agg(F.count(F.lit(1)).alias("__n"))
