@@ -8,7 +8,7 @@ Parquet scan through a necessary condition on the stored instants.
 
 Local times are ``instant + offset`` as wall-clock values; ``log``, ``report``
 and ``timeline`` assign a frame to local dates while ``daily`` uses the UTC date
-of the frame's end, as the source reports did.
+of the frame's end: each report keeps its own established date rule.
 """
 
 from __future__ import annotations

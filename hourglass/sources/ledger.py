@@ -9,8 +9,8 @@ Cleaning rules, applied once here so no report repeats them:
   copies, so ``distinct`` is exact, and it keeps filters on any column
   pushable into the Parquet scan);
 * a task whose project is missing is an orphan and is dropped, and so is every
-  frame whose task is missing or orphaned (the cascade the source system
-  promised but did not enforce);
+  frame whose task is missing or orphaned (deletes that once left orphans
+  behind are cascaded here);
 * a NULL ``monthly`` flag reads as false.
 """
 
