@@ -22,6 +22,7 @@ from hourglass.functions.labels import csv_field, day_label, hours_label, hours_
 from hourglass.functions.names import contains_pattern
 from hourglass.functions.timecols import local_range_prefilter, seconds_between, with_time_columns
 from hourglass.operators.views import as_date, as_instant, day_spine, index_frames, task_names
+from hourglass.session import cut
 from hourglass.sources.ledger import OWNER, Ledger, clean, owners_with_projects
 
 REPORT_COLUMNS = ["owner_id", "project_id", "project", "task_id", "task", "monthly", "start", "end", "total_s"]
@@ -171,8 +172,10 @@ def monthly_reports(ledger: Ledger, first_month: dt.date | str, last_month: dt.d
     the earliest local start among frames ending after lo, its end the latest
     local end before hi.
 
-    All months come from one pass: frames are aggregated per task and month
-    bucket, and prefix/suffix windows over each task's few months finish the job.
+    All months come from one pass over the frames: they are aggregated per task
+    and month bucket (plus one lifetime row per task), that small result is
+    checkpointed, and prefix/suffix windows over each task's few months finish
+    the job.
     """
     first, last = as_date(first_month), as_date(last_month)
     months = _month_starts(first, last)
@@ -181,16 +184,53 @@ def monthly_reports(ledger: Ledger, first_month: dt.date | str, last_month: dt.d
     after_last = dt.date(months[-1].year + months[-1].month // 12, months[-1].month % 12 + 1, 1)
 
     led = clean(ledger)
-    frames = with_time_columns(led.frames)
     tasks = task_names(led)
     if all_monthly:
         tasks = tasks.withColumn("monthly", F.lit(True))
+    frames = with_time_columns(led.frames).join(tasks.select(OWNER, "task_id", "monthly"), [OWNER, "task_id"])
+
+    # One pass over the frames: every frame adds to its task's lifetime row (the
+    # sentinel bucket) and, for monthly tasks, to the month buckets below:
+    #   end_local > lo_k  <=>  k <= month(end_local - 1us)   (suffix minimum of starts)
+    #   end_local < hi_k  <=>  month(end_local) <= k         (prefix maximum of ends)
+    #   start_local > lo_k and end_local < hi_k
+    #                     <=>  month(end_local) <= k <= month(start_local - 1us)   (sums)
+    lifetime_bucket = F.lit(dt.date(1000, 1, 1))  # outside every clamped month bucket
+    no_ts, no_long = F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("long")
+
+    def part(bucket, s=no_ts, e=no_ts, d=no_long, life=False):
+        return F.struct(bucket.alias("bucket"), s.alias("s"), e.alias("e"), d.alias("d"), F.lit(life).alias("life"))
+
+    k_lo = F.greatest(_trunc_month("end_local"), F.lit(first))
+    k_hi = F.least(_trunc_month("start_local", True), F.lit(last))
+    month_parts = F.concat(
+        F.array(part(F.least(_trunc_month("end_local", True), F.lit(after_last)), s=F.col("start_local")),
+                part(F.greatest(_trunc_month("end_local"), F.lit(before)), e=F.col("end_local"))),
+        F.transform(F.when(k_lo <= k_hi, F.sequence(k_lo, k_hi, F.expr("INTERVAL 1 MONTH")))
+                    .otherwise(F.array().cast("array<date>")),
+                    lambda k: part(k, d=F.col("dur_s"))))
+    known_end = F.col("end_local").isNotNull() & F.col("start_local").isNotNull()
+    parts = F.concat(
+        F.array(part(lifetime_bucket, F.col("start_local"), F.col("end_local"), F.col("dur_s"), life=True)),
+        F.when(F.col("monthly") & known_end, month_parts).otherwise(F.array().cast(
+            "array<struct<bucket:date,s:timestamp_ntz,e:timestamp_ntz,d:bigint,life:boolean>>")))
+    c = F.col("c")
+    life = c.getField("life")
+    aggregated = cut(
+        frames.select(OWNER, "task_id", F.explode(parts).alias("c"))
+        .filter(life | c.getField("bucket").between(F.lit(before), F.lit(after_last)))
+        .groupBy(OWNER, "task_id", c.getField("bucket").alias("bucket"))
+        .agg(F.min(F.when(life, c.getField("s"))).alias("all_start"),
+             F.max(F.when(life, c.getField("e"))).alias("all_end"),
+             F.sum(F.when(life, c.getField("d"))).alias("all_total"),
+             F.min(F.when(~life & (c.getField("bucket") >= F.lit(first)), c.getField("s"))).alias("b_start"),
+             F.max(F.when(~life & (c.getField("bucket") <= F.lit(last)), c.getField("e"))).alias("b_end"),
+             F.sum(F.when(~life, c.getField("d"))).alias("b_total")))
+    is_life = F.col("bucket") == lifetime_bucket
+    lifetime = aggregated.filter(is_life).select(
+        OWNER, "task_id", "all_start", "all_end", F.coalesce(F.col("all_total"), F.lit(0)).cast("long").alias("all_total"))
+    buckets = aggregated.filter(~is_life).select(OWNER, "task_id", "bucket", "b_start", "b_end", "b_total")
 
-    lifetime = frames.groupBy(OWNER, "task_id").agg(
-        F.min("start_local").alias("all_start"),
-        F.max("end_local").alias("all_end"),
-        F.coalesce(F.sum("dur_s"), F.lit(0)).cast("long").alias("all_total"),
-    )
     # Month whose open interval (lo, hi) holds the latest end, if any.
     last_month_col = _trunc_month("all_end")
     lifetime = lifetime.withColumn(
@@ -202,38 +242,6 @@ def monthly_reports(ledger: Ledger, first_month: dt.date | str, last_month: dt.d
         F.col("end_month").alias("month"), OWNER, "project_id", "project", "task_id", "task", "monthly",
         F.col("all_start").alias("start"), F.col("all_end").alias("end"), F.col("all_total").alias("total_s"))
 
-    monthly_keys = base.filter(F.col("monthly")).select(OWNER, "task_id")
-    # Frames with a known local end; a NULL bound would vanish inside least/greatest.
-    mframes = (frames.join(monthly_keys, [OWNER, "task_id"], "left_semi")
-               .filter(F.col("end_local").isNotNull() & F.col("start_local").isNotNull()))
-    # One row per frame and month bucket it contributes to, then one aggregation:
-    #   end_local > lo_k  <=>  k <= month(end_local - 1us)   (suffix minimum of starts)
-    #   end_local < hi_k  <=>  month(end_local) <= k         (prefix maximum of ends)
-    #   start_local > lo_k and end_local < hi_k
-    #                     <=>  month(end_local) <= k <= month(start_local - 1us)   (sums)
-    start_bucket = F.least(_trunc_month("end_local", True), F.lit(after_last))
-    end_bucket = F.greatest(_trunc_month("end_local"), F.lit(before))
-    k_lo = F.greatest(_trunc_month("end_local"), F.lit(first))
-    k_hi = F.least(_trunc_month("start_local", True), F.lit(last))
-    contributions = F.concat(
-        F.array(
-            F.struct(start_bucket.alias("bucket"), F.col("start_local").alias("s"),
-                     F.lit(None).cast("timestamp_ntz").alias("e"), F.lit(None).cast("long").alias("d")),
-            F.struct(end_bucket.alias("bucket"), F.lit(None).cast("timestamp_ntz").alias("s"),
-                     F.col("end_local").alias("e"), F.lit(None).cast("long").alias("d"))),
-        F.transform(
-            F.when(k_lo <= k_hi, F.sequence(k_lo, k_hi, F.expr("INTERVAL 1 MONTH")))
-            .otherwise(F.array().cast("array<date>")),
-            lambda k: F.struct(k.alias("bucket"), F.lit(None).cast("timestamp_ntz").alias("s"),
-                               F.lit(None).cast("timestamp_ntz").alias("e"), F.col("dur_s").alias("d"))))
-    buckets = (
-        mframes.select(OWNER, "task_id", F.explode(contributions).alias("c"))
-        .filter(F.col("c.bucket").between(F.lit(before), F.lit(after_last)))
-        .groupBy(OWNER, "task_id", F.col("c.bucket").alias("bucket"))
-        .agg(F.min(F.when(F.col("c.bucket") >= F.lit(first), F.col("c.s"))).alias("b_start"),
-             F.max(F.when(F.col("c.bucket") <= F.lit(last), F.col("c.e"))).alias("b_end"),
-             F.sum("c.d").alias("b_total"))
-    )
     grid_months = [before] + months + [after_last]
     grid = (
         base.filter(F.col("monthly")).select(OWNER, "task_id")
