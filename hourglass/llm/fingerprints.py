@@ -177,8 +177,8 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # The first row of each range also goes, as a successor only, to the range above it.
     tops = sorted(tuple(r) for r in ids.withColumn("part", part).groupBy("part").agg(F.max("doc_id")).collect())
     heads = [(tops[k - 1][1], tops[k][0]) for k in range(len(tops))]
-    heads = spark.createDataFrame([h for h in heads if h[0] is not None] or [(0, -1)], "head_id long, goes_to int")
-    rows = rows.withColumn("part", part).join(F.broadcast(heads), F.col("doc_id") == F.col("head_id"), "left")
+    heads = spark.createDataFrame(heads, "head_id long, goes_to int")
+    rows = rows.withColumn("part", part).join(F.broadcast(heads), F.col("doc_id").eqNullSafe(F.col("head_id")), "left")
     own = F.struct(F.col("part"), F.lit(False).alias("extra"))
     rows = rows.select("doc_id", "text", F.explode(F.when(F.col("goes_to") >= 0, F.array(own, F.struct(
         F.col("goes_to").alias("part"), F.lit(True).alias("extra")))).otherwise(F.array(own))).alias("to"))
