@@ -11,7 +11,8 @@ day 1 and the year of ``as_of``.
 Months (``resolve_month``): ``M``, ``MM``, ``yyMM``, ``yy-MM``, ``yyyyMM`` or
 ``yyyy-MM``; two-digit years 69-99 are 19xx and 00-68 are 20xx.
 
-Text is never trimmed.  Rejected text yields NULL and a true ``bad`` flag;
+Text is never trimmed.  Steps that lead out of the years 1 to 9999 are rejected.
+Rejected text yields NULL and a true ``bad`` flag;
 NULL text yields NULL and a false flag.
 """
 
@@ -42,17 +43,27 @@ def _calendar_step(as_of: Column, months: Column) -> Column:
     return F.timestamp_add("DAY", F.datediff(target, day), as_of)
 
 
+def _step(count: Column, room_back: Column, room_ahead: Column, unit: int = 1) -> Column:
+    """``count`` times ``unit`` if that lies within the room on either side, else NULL."""
+    fits = count.between(F.ceil(-room_back / unit), F.floor(room_ahead / unit))
+    return F.when(fits, count).cast("int") * unit
+
+
 def resolve_date(text: Column, as_of: Column) -> tuple[Column, Column]:
     """(date, bad) for one shorthand bound."""
     n_chars = F.length(text)
     last = F.substring(text, -1, 1)
     body = F.regexp_extract(text, r"^(.*)[dwmy]$", 1)
-    count = F.when(body.rlike(r"^[+-]?[0-9]+$"), F.coalesce(body.try_cast("int"), F.lit(0))).otherwise(F.lit(0))
+    # Digits beyond a 64-bit number are farther away than any date.
+    count = F.when(body.rlike(r"^[+-]?[0-9]+\z"), F.coalesce(body.try_cast("long"), F.lit(10 ** 18))).otherwise(F.lit(0))
+    day, month = F.to_date(as_of), F.year(as_of) * 12 + F.month(as_of)
+    days = F.datediff(day, F.lit("0001-01-02").cast("date")), F.datediff(F.lit("9999-12-30").cast("date"), day)
+    months = month - 13, F.lit(9999 * 12 + 11) - month
     moved = (
-        F.when(last == "d", F.timestamp_add("DAY", count, as_of))
-        .when(last == "w", F.timestamp_add("DAY", count * 7, as_of))
-        .when(last == "m", _calendar_step(as_of, count))
-        .when(last == "y", _calendar_step(as_of, count * 12))
+        F.when(last == "d", F.timestamp_add("DAY", _step(count, *days), as_of))
+        .when(last == "w", F.timestamp_add("DAY", _step(count, *days, 7), as_of))
+        .when(last == "m", _calendar_step(as_of, _step(count, *months)))
+        .when(last == "y", _calendar_step(as_of, _step(count, *months, 12)))
     )
     relative = F.to_date(F.timestamp_add("HOUR", F.lit(12), moved))
 

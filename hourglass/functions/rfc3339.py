@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r"(\.([0-9]{1,9}))?(Z|([+-])([0-9]{2}):([0-9]{2}))$"
+    r"(\.([0-9]{1,9}))?(Z|([+-])([0-9]{2}):([0-9]{2}))\z"
 )
 
 

@@ -61,6 +61,12 @@ def clean_commands(commands: DataFrame) -> DataFrame:
     return once.filter(known & ~late).withColumn("op", op_name(F.col("op")))
 
 
+def refused_commands(commands: DataFrame) -> DataFrame:
+    """The keys that ``clean_commands`` leaves out, once each, with all their columns and the reasons."""
+    reasons = command_checks(commands).filter(F.col("bad_op") | F.col("late"))
+    return commands.dropDuplicates([OWNER, "seq"]).join(reasons, [OWNER, "seq"])
+
+
 def lowest_project_ids(projects: DataFrame) -> DataFrame:
     """Exact project name -> lowest project id, per owner."""
     return (projects.filter(F.col("name").isNotNull())

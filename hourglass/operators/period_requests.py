@@ -16,19 +16,15 @@ for log, total seconds for report, the range total for daily) and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.functions.names import contains_pattern
 from hourglass.functions.periods import resolve_date, resolve_month
 from hourglass.functions.timecols import with_time_columns
-from hourglass.operators import reports
 from hourglass.operators.views import task_names
 from hourglass.sources.ledger import OWNER, Ledger, clean
 
-# Months a single bulk answer may span; a guard on the month list built below.
-MAX_REPORT_MONTHS = 1200
-
 
 def resolved_requests(requests: DataFrame) -> DataFrame:
     as_of = F.col("as_of")
@@ -77,7 +73,8 @@ def _days(req: DataFrame) -> DataFrame:
 
 def _daily_answers(led: Ledger, req: DataFrame) -> DataFrame:
     daily = req.filter((F.col("status") == "ok") & (F.col("kind") == "daily")).select(
-        "request_id", OWNER, "from_date", "to_date")
+        "request_id", OWNER, "from_date", "to_date").join(
+        led.projects.select(OWNER).distinct(), OWNER, "left_semi")  # owners without a project have no report
     per_day = (led.frames.filter(F.col("end_ts").isNotNull())
                .groupBy(OWNER, F.to_date("end_ts").alias("day"), "task_id")
                .agg(F.sum(F.unix_seconds("end_ts") - F.unix_seconds("start_ts")).alias("s"))
@@ -108,26 +105,35 @@ def _timeline_answers(led: Ledger, req: DataFrame) -> DataFrame:
 
 
 def _report_answers(led: Ledger, req: DataFrame) -> DataFrame:
+    """Only months in which a task has frames can have rows, so requests meet those and no others.
+
+    A task counts in the month of its latest end; monthly tasks count with the frames strictly inside a month.
+    """
     wanted = req.filter((F.col("status") == "ok") & (F.col("kind") == "report")).select(
         "request_id", OWNER, "month", F.coalesce(F.col("monthly"), F.lit(False)).alias("all_monthly"))
-    span = wanted.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
-    if span is None or span["lo"] is None:
-        return wanted.select("request_id", F.lit(0).cast("long").alias("n_rows"),
-                             F.lit(0).cast("long").alias("seconds")).limit(0)
-    lo, hi = span["lo"], span["hi"]
-    if (hi.year - lo.year) * 12 + hi.month - lo.month >= MAX_REPORT_MONTHS:
-        raise ValueError("report requests span too many months for one bulk answer")
-    def scoped(all_monthly: bool) -> Ledger:
-        owners = wanted.filter(F.col("all_monthly") == all_monthly).select(OWNER).distinct()
-        return Ledger(led.projects.join(owners, OWNER, "left_semi"), led.tasks.join(owners, OWNER, "left_semi"),
-                      led.frames.join(owners, OWNER, "left_semi"), is_clean=True)
-
-    flagged = reports.monthly_reports(scoped(False), lo, hi).withColumn("all_monthly", F.lit(False))
-    every = reports.monthly_reports(scoped(True), lo, hi, all_monthly=True).withColumn("all_monthly", F.lit(True))
-    rows = flagged.unionByName(every)
-    return (wanted.join(rows, [OWNER, "month", "all_monthly"])
-            .groupBy("request_id").agg(F.count(F.lit(1)).alias("n_rows"),
-                                       F.sum("total_s").cast("long").alias("seconds")))
+    closed = led.frames.filter(F.col("end_ts").isNotNull()).join(wanted.select(OWNER).distinct(), OWNER, "left_semi")
+    frames = with_time_columns(closed)
+
+    def month_of(time: Column) -> Column:
+        return F.trunc(F.to_date(time), "MM")
+
+    latest = frames.groupBy(OWNER, "task_id").agg(F.max("end_local").alias("end"), F.sum("dur_s").alias("all_s"))
+    latest = latest.filter(F.col("end") > month_of(F.col("end")).cast("timestamp_ntz")).select(
+        OWNER, "task_id", month_of(F.col("end")).alias("month"), "all_s")
+    # A frame whose end lies before its start is inside every month between them.
+    first, last = month_of(F.col("end_local")), month_of(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("start_local")))
+    inside = (frames.select(OWNER, "task_id", "dur_s", F.explode(
+        F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))).alias("month"))
+        .groupBy(OWNER, "task_id", "month").agg(F.sum("dur_s").alias("inside_s")))
+
+    as_monthly = F.col("all_monthly") | F.col("monthly")
+    ends_here = F.col("all_s").isNotNull()
+    rows = (latest.join(inside, [OWNER, "task_id", "month"], "full")
+            .join(led.tasks.select(OWNER, "task_id", "monthly"), [OWNER, "task_id"])
+            .join(wanted, [OWNER, "month"])
+            .filter(ends_here | (as_monthly & (F.col("inside_s") > 0))))
+    total = F.when(as_monthly, F.coalesce(F.col("inside_s"), F.lit(0))).otherwise(F.col("all_s"))
+    return rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(total).cast("long").alias("seconds"))
 
 
 def answer(ledger: Ledger, requests: DataFrame) -> DataFrame:
