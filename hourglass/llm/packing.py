@@ -7,9 +7,12 @@ window. The best start for each end is the smallest value in a sliding window, k
 
 from __future__ import annotations
 
+import os
 import re
+import string
 from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,27 +28,66 @@ AFTER_DOCUMENT, AFTER_SENTENCE, INSIDE = 0, 8, 64
 STRIDE = 256
 #: Tokens that are cut up together; the last window is carried on to the next.
 TOKENS_AT_ONCE = 1 << 19
-#: Encodings a worker remembers before it starts anew.
-REMEMBERED = 400_000
+#: Encodings that a worker remembers, and words that it encodes together.
+REMEMBERED, WORDS_AT_ONCE = 300_000, 1000
+#: Marks after a word, which the tokenizer always parts from it; an apostrophe may belong to the word.
+MARKS = string.punctuation.replace("'", "")
 SENTENCES = re.compile(r"(?<=[.!?]) |\n").split
 
 
 class WordEncoder:
-    """Encodes texts stretch by stretch between spaces, which the tokenizer never looks across."""
+    """Encodes texts stretch by stretch between spaces, which the tokenizer never looks across.
+
+    The first words met, which include the frequent ones, are remembered; rarer ones only while they are needed.
+    """
 
     def __init__(self, tokenizer):
         self.tokenizer, self.known = tokenizer, {"": b""}
+        self.ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.ends_word[[k for token, k in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str]) -> list[list[bytes]]:
         """Each text as packed 32-bit ids, one string for each sentence."""
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
         split = [[sentence.split(" ") for sentence in SENTENCES(text)] for text in texts]
-        new = list(set().union(*(sentence for text in split for sentence in text)) - self.known.keys())
-        for word, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(made.ids, "<u4").tobytes()
+        self.learn(set().union(*(sentence for text in split for sentence in text)) - self.known.keys())
         look = self.known.__getitem__
-        return [[b"".join(map(look, sentence)) for sentence in text] for text in split]
+        made = [[b"".join(map(look, sentence)) for sentence in text] for text in split]
+        while len(self.known) > REMEMBERED:
+            self.known.popitem()
+        return made
+
+    def learn(self, words: set[str]) -> None:
+        """Encodes new words; those that differ only in case or in marks after them are encoded once.
+
+        The tokenizer lower-cases texts. Only words of Latin-1 letters are lower-cased here, as other letters may
+        compose differently afterwards; such words are also sure to end with one token that ends a word.
+        """
+        known = self.known
+        parts = [(word, stem.lower(), word[len(stem):]) for word in words
+                 if (stem := word.rstrip(MARKS)).isalpha() and max(stem) < "\u0100"]
+        others = list(words - {word for word, _, _ in parts})
+        stems = list({stem for _, stem, _ in parts} - known.keys())
+        others += {marks for _, _, marks in parts} - known.keys()
+        for start in range(0, len(stems), WORDS_AT_ONCE):
+            some = stems[start:start + WORDS_AT_ONCE]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+            ends, ids = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes()
+            known.update(zip(some, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+        for start in range(0, len(others), WORDS_AT_ONCE):
+            some = others[start:start + WORDS_AT_ONCE]
+            for word, made in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                known[word] = np.array(made.ids, "<u4").tobytes()
+        for word, stem, marks in parts:
+            known[word] = known[stem] + known[marks]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The worker's encoder, kept from one task to the next; Spark already keeps all cores busy."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return WordEncoder(Tokenizer.from_file(tokenizer_file))
 
 
 def cuts(ends: list[int], prices: list[int], length: int) -> list[int]:
@@ -139,12 +181,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048, end
     names = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        encoder, first = WordEncoder(Tokenizer.from_file(tokenizer_file)), TaskContext.get().partitionId() << 32
+        encoder, first = word_encoder(tokenizer_file), TaskContext.get().partitionId() << 32
 
         def encoded() -> Iterator[tuple[int | None, list[bytes]]]:
-            for batch in common.small_batches(batches, "text", 1 << 21):
+            for batch in common.small_batches(batches, "text", 1 << 20):
                 for doc_id, sentences in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
                     sentences[-1] += end
                     yield doc_id, sentences
@@ -152,7 +192,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048, end
         rows = []
         for doc_id, start, ids, tokens, sequence, offset in pack(encoded(), length):
             rows.append((doc_id, start, ids, tokens, first + sequence, offset))
-            if len(rows) == 2000:
+            if len(rows) == 500:
                 yield made(rows)
                 rows = []
         if rows:

@@ -51,3 +51,11 @@ def test_carried_windows_missing_ids_and_empty_tables(spark, monkeypatch):
     assert sum(len(x[2]) // 4 for x in pieces) == 535 and [x[0] for x in pieces] == sorted(x[0] for x in pieces)
     assert packing.pack_documents(table(spark, [(None, "a"), (None, None), (1, "a")]), TOKENIZER).count() == 3
     assert packing.pack_documents(table(spark, []), TOKENIZER).count() == 0
+
+
+def test_words_are_encoded_as_in_whole_texts():
+    texts = ["It's IT'S, 'tis. Zürich, ZÜRICH! ΑΣ. J̌. İx, 12,5% a_b.. ²3 ﬁ! ***", "<|endoftext|>, <|ENDOFTEXT|> foo<|endoftext|>. ª º µ",
+             "", " . \n\n,, 'S'", "漢字, ไทย. ab\x85c d e"]
+    whole = [made.ids for made in Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)]
+    made = packing.word_encoder(TOKENIZER).encode(texts)
+    assert [np.frombuffer(b"".join(text), "<u4").tolist() for text in made] == whole
