@@ -16,13 +16,14 @@ for log, total seconds for report, the range total for daily) and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions.names import contains_pattern
 from hourglass.functions.periods import resolve_date, resolve_month
 from hourglass.functions.timecols import with_time_columns
 from hourglass.operators.views import task_names
+from hourglass.session import cut
 from hourglass.sources.ledger import OWNER, Ledger, clean
 
 
@@ -85,7 +86,8 @@ def _daily_answers(led: Ledger, req: DataFrame) -> DataFrame:
         F.coalesce(F.sum("day_s"), F.lit(0)).cast("long").alias("seconds"))
 
 
-def _timeline_answers(led: Ledger, req: DataFrame) -> DataFrame:
+def _active_cells(led: Ledger, req: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(ok timeline requests, the active days in their ranges of the tasks that match their patterns)."""
     timeline = req.filter((F.col("status") == "ok") & (F.col("kind") == "timeline")).select(
         "request_id", OWNER, "from_date", "to_date", F.col("project").alias("p_pat"), F.col("task").alias("t_pat"))
     frames = with_time_columns(led.frames.filter(F.col("end_ts").isNotNull()))
@@ -95,6 +97,11 @@ def _timeline_answers(led: Ledger, req: DataFrame) -> DataFrame:
              .join(task_names(led), [OWNER, "task_id"])
              .filter(contains_pattern(F.col("project"), F.col("p_pat"))
                      & contains_pattern(F.col("task"), F.col("t_pat"))))
+    return timeline, cells
+
+
+def _timeline_answers(led: Ledger, req: DataFrame) -> DataFrame:
+    timeline, cells = _active_cells(led, req)
     per_request = cells.groupBy("request_id").agg(
         F.countDistinct("task_id").alias("n_tasks"), F.count(F.lit(1)).alias("active_cells"))
     n_days = F.datediff("to_date", "from_date") + 1
@@ -104,6 +111,25 @@ def _timeline_answers(led: Ledger, req: DataFrame) -> DataFrame:
                     F.col("active_cells").cast("long").alias("active_cells")))
 
 
+def timelines(ledger: Ledger, requests: DataFrame) -> DataFrame:
+    """The activity timelines that ok timeline requests ask for: a label per request, matching task and day.
+
+    Labels are those of ``reports.activity_timeline`` for the request's own range and patterns.
+    """
+    _, cells = _active_cells(clean(ledger), resolved_requests(requests))
+    cells = cut(cells.select("request_id", OWNER, "task_id", "project", "task", "from_date", "to_date", "day"))
+    by_day = Window.partitionBy("request_id", "task_id").orderBy("day")
+    after = F.coalesce(F.lag("day").over(by_day) == F.date_sub("day", 1), F.lit(False))
+    before = F.coalesce(F.lead("day").over(by_day) == F.date_add("day", 1), F.lit(False))
+    active = cells.select("request_id", "task_id", "day", F.when(after & before, "middle").when(after, "end")
+                          .when(before, "start").otherwise("single").alias("active_label"))
+    tasks = cells.drop("day").distinct()
+    rest = F.when(F.dayofweek("day").isin(1, 7), "weekend").otherwise("idle")
+    return (_days(tasks).join(active, ["request_id", "task_id", "day"], "left")
+            .select("request_id", OWNER, "task_id", "project", "task", "day",
+                    F.coalesce("active_label", rest).alias("label")))
+
+
 def _report_answers(led: Ledger, req: DataFrame) -> DataFrame:
     """Only months in which a task has frames can have rows, so requests meet those and no others.
 

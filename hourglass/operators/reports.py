@@ -22,6 +22,7 @@ from hourglass.functions.labels import csv_field, day_label, hours_label, hours_
 from hourglass.functions.names import contains_pattern
 from hourglass.functions.timecols import local_range_prefilter, seconds_between, with_time_columns
 from hourglass.operators.views import as_date, as_instant, day_spine, index_frames, task_names
+from hourglass.operators.scan import ordinal
 from hourglass.session import cut
 from hourglass.sources.ledger import OWNER, Ledger, clean, owners_with_projects
 
@@ -143,6 +144,41 @@ def period_log_frames(ledger: Ledger, start: dt.date | str, end: dt.date | str)
     )
 
 
+def log_statement(ledger: Ledger, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """The period log in reading order: each owner's projects, their tasks, the tasks' frames, and the total.
+
+    ``line_no`` counts an owner's lines from 1. Only task rows are numbered by owner; a frame's line follows
+    from its task's line and its place in the task, so frames of one owner need not share a Spark task.
+    """
+    frames = cut(ordinal(period_log_frames(ledger, start, end), [OWNER, "task_id"], "frame_id", "place"))
+    sizes = frames.groupBy(OWNER, "task_id").agg(F.count(F.lit(1)).alias("n_frames"))
+    tasks = period_log(ledger, start, end).join(sizes, [OWNER, "task_id"], "left").fillna(0, ["n_frames"])
+    in_project = Window.partitionBy(OWNER, "project_id").orderBy("first_start", "task_id")
+    reading = Window.partitionBy(OWNER).orderBy(F.col("project").asc_nulls_first(), "project_id", "first_start", "task_id")
+    opens = (F.row_number().over(in_project) == 1).cast("long")
+    tasks = tasks.withColumn("opens_project", opens)
+    last_line = F.sum(F.col("opens_project") + 1 + F.col("n_frames")).over(
+        reading.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    tasks = cut(tasks.withColumn("last_line", last_line).withColumn("task_line", F.col("last_line") - F.col("n_frames")))
+
+    def lines(rows: DataFrame, level: str, line_no: F.Column, seconds: str, **given: str) -> DataFrame:
+        kinds = {"project": "string", "task": "string", "frame_index": "int", "start": "timestamp_ntz", "end": "timestamp_ntz"}
+        return rows.select(OWNER, line_no.cast("long").alias("line_no"), F.lit(level).alias("level"),
+                           *[(F.col(given[c]) if c in given else F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()],
+                           F.col(seconds).cast("long").alias("seconds"))
+
+    named = frames.join(tasks.select(OWNER, "task_id", "project", "task", "task_line"), [OWNER, "task_id"])
+    totals = tasks.groupBy(OWNER).agg(F.max("last_line").alias("last_line"), F.first("total_s").alias("total_s"))
+    return (
+        lines(tasks.filter("opens_project = 1"), "project", F.col("task_line") - 1, "project_s", project="project")
+        .unionByName(lines(tasks, "task", F.col("task_line"), "task_s", project="project", task="task",
+                           start="first_start", end="last_end"))
+        .unionByName(lines(named, "frame", F.col("task_line") + 1 + F.col("place"), "dur_s", project="project", task="task",
+                           frame_index="frame_index", start="start_local", end="end_local"))
+        .unionByName(lines(totals, "total", F.col("last_line") + 1, "total_s"))
+    )
+
+
 # ---------------------------------------------------------------- monthly report
 
 def _month_starts(first: dt.date, last: dt.date) -> list[dt.date]:

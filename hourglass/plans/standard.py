@@ -10,14 +10,13 @@ read back, so the caller's actions do not recompute it.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass import session
-from hourglass.operators import reports, views
+from hourglass.operators import period_requests, reports, views
 from hourglass.sources import ledger as L
 from hourglass.sources import writers
 
@@ -88,6 +87,10 @@ def period_log_frames(spark: SparkSession, tables_dir: str, start: str = PERIOD[
     return reports.period_log_frames(_ledger(spark, tables_dir), start, end)
 
 
+def log_statement(spark: SparkSession, tables_dir: str, start: str = PERIOD[0], end: str = PERIOD[1]) -> DataFrame:
+    return reports.log_statement(_ledger(spark, tables_dir), start, end)
+
+
 def monthly_report(spark: SparkSession, tables_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     return reports.monthly_report(_ledger(spark, tables_dir), month)
 
@@ -202,14 +205,11 @@ def prune_empty_tasks(spark: SparkSession, tables_dir: str, out: str | None = No
     return empty
 
 
-def date_literal(value: str) -> dt.date:
-    return dt.date.fromisoformat(value)
-
-
-__all__ = [name for name in dir() if not name.startswith("_")]
-
-
 def answer_period_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers every row of ``period_requests`` for its owner (see ``operators.period_requests``)."""
-    from hourglass.operators import period_requests
     return period_requests.answer(_ledger(spark, tables_dir), L.read_table(spark, tables_dir, "period_requests"))
+
+
+def timeline_with_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day labels for every timeline request of ``period_requests``."""
+    return period_requests.timelines(_ledger(spark, tables_dir), L.read_table(spark, tables_dir, "period_requests"))
