@@ -331,8 +331,10 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             group, n = (lists.flatten().field(k).to_numpy() for k in (0, 1))
             word = np.repeat(np.arange(len(found)), lists.value_lengths().to_numpy())
             in_class = np.bincount(word * CLASSES + group % CLASSES, n, len(found) * CLASSES)[word * CLASSES + group % CLASSES]
-            scores = np.log10(blend[0] * in_class / class_tokens[group % CLASSES] + blend[1] * counts[word] / max(tokens, 1)
-                              + blend[2] * 10 ** spelling[word])
+            with np.errstate(divide="ignore"):
+                seen = np.log(blend[0] * in_class / class_tokens[group % CLASSES] + blend[1] * counts[word] / max(tokens, 1))
+            # Added as logarithms, since the probability of a long word's spelling is too small for a float.
+            scores = np.logaddexp(seen, math.log(blend[2]) + spelling[word] * math.log(10)) / math.log(10)
             once_each = np.unique(group.astype(np.int64) * len(found) + word, return_index=True)[1]
             group, word, scores = group[once_each], word[once_each], scores[once_each]
             order = np.argsort(group, kind="stable")

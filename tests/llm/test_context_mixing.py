@@ -23,6 +23,14 @@ def test_counts_and_base_score_match_a_literal_count(spark):
         assert math.isclose(row.base_score, base, rel_tol=1e-9) and row.score < 0
 
 
+def test_long_words_that_training_lacks_have_finite_scores(spark):
+    """Each text has a made-up word of 3,000 letters of its own, as text without spaces has."""
+    texts = [prose(k, 20) + " " + prose(-k, 800).replace(" ", "")[:3000] for k in range(40)]
+    found = [row for row in context_mixing.score_texts(table(spark, texts)).collect() if row.held_out]
+    assert found and all(row.n_known < row.n_tokens for row in found)
+    assert all(math.isfinite(row.score) and math.isfinite(row.bits_per_byte) for row in found)
+
+
 def test_predicts_held_out_texts_better_than_word_frequencies(spark):
     """Two made-up languages with many rare words that are spelled by a rule."""
     def text(k):
