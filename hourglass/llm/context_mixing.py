@@ -1,30 +1,29 @@
 """Scores texts with a context-mixing language model: bit predictions from hashed contexts, mixed logistically.
 
-A text is its words, each followed by a space, and an end sign. Each byte is a path of binary choices (a Huffman
-code, so frequent bytes take few), and for each choice several tables, indexed by a hash of how the word began or
-of its last few bytes, say how often training words took either way. A small network, whose weights depend on how
-much evidence there is, mixes the predictions; it learns online, predicting each batch of words before it is updated
-with them, and a calibration table refines the result.
-
-The model adapts to the kind of text: texts fall into classes by the bytes they use, which tells languages apart, and
-a word's probability in a class blends how often it occurs there, how often anywhere, and how it is spelled. As a
-prediction looks no further back than the word, each distinct word is spelled once for the whole corpus, and its
-score is sent to the documents that have it.
+A text is its words, each followed by a space, and an end sign. Each byte is a path of binary choices, short for
+frequent bytes. For each choice, counts say how often training texts took either way after the same last one to four
+bytes, which may reach into the word before, after the same beginning of the word, and after that beginning and the
+whole word before. A small network, whose weights depend on how much evidence there is, mixes the predictions; it
+learns from all occurrences in training, each predicted as if training had lacked it, and a calibration table refines
+the result. A word's probability is the product of its choices' probabilities.
+
+As a prediction looks back to the start of the word before, equal pairs of neighbouring words are computed once, with
+the number of their occurrences, and their scores are sent to the documents that have them. Sorted pairs are kept in
+blocks. All pairs that share a preceding word and a beginning are neighbours, so a block counts its own contexts
+exactly, and only those that go on in the next block are summed up across blocks.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass import session
@@ -32,21 +31,24 @@ from hourglass.llm import common
 
 U64 = np.uint64
 END = b"\n"
-#: Slots (as powers of two) of the tables for the last 1, 2, 3 and 4 bytes and for the whole beginning of the word.
-SLOTS = (16, 18, 20, 20, 21)
-OFFSETS = np.cumsum([0, *(1 << bits for bits in SLOTS)])
-BLOCK = 1 << 16
+SPACE = 32
+PREDICTORS = 6
+#: Powers of two of a table's slots, at least and at most; in between they follow the number of distinct words.
+LEAST_BITS, MOST_BITS = 18, 24
+PART = 1 << 15
 #: Added to both counts of a choice.
 PRIOR = 0.02
-#: Classes of evidence, by the powers of four of the counts, for the whole beginning and for the last 3 bytes.
-GATES = (8, 5)
+#: Classes of evidence, by the powers of four of the counts, for the beginning with and without the word before.
+GATES = (6, 8)
 CALIBRATED = 40
-WORDS_AT_ONCE, RATE = 1024, 0.05
-#: Distinct words for which a task makes tables or trains, and text that documents of one group hold, in bytes.
-WORDS_PER_TASK, GROUP_BYTES = 500_000, 24_000_000
-#: Classes of texts, and the most texts that their centres are computed from.
-CLASSES, CLASS_SAMPLE = 8, 2000
+CHOICES_AT_ONCE, RATE = 16_384, 0.05
+#: Pairs and bytes that a block holds, and text that documents of one group hold, in bytes.
+BLOCK_PAIRS, BLOCK_BYTES, GROUP_BYTES = 8192, 1_000_000, 24_000_000
+#: Distinct words for which a task makes tables.
+WORDS_PER_TASK = 250_000
 BASE = 0x9E3779B97F4A7C15
+#: What a group of documents is told about a pair: its key, its log10 probability and the count of its first word.
+TOLD = np.dtype([("pair", "u8"), ("score", "f4"), ("count", "i8")])
 
 
 @dataclass
@@ -59,49 +61,87 @@ class Code:
     way: np.ndarray
 
 
-def huffman(counts: np.ndarray) -> Code:
-    heap = [(int(n) + 1, k, k) for k, n in enumerate(counts)]
-    heapq.heapify(heap)
-    above, following = {}, len(counts)
-    while len(heap) > 1:
-        (a, _, left), (b, _, right) = heapq.heappop(heap), heapq.heappop(heap)
-        above[left], above[right] = (following, 0), (following, 1)
-        heapq.heappush(heap, (a + b, following, following))
-        following += 1
-    paths = []
-    for k in range(len(counts)):
-        path = []
-        while k in above:
-            path.append(above[k])
-            k = above[k][0]
-        paths.append(path[::-1])
+def byte_tree(counts: np.ndarray) -> Code:
+    """Halves the bytes, by weight, until each is alone. They keep their order, in which the space is first."""
+    order = np.array([SPACE, *(k for k in range(256) if k != SPACE)])
+    weight = np.append(0, np.cumsum(counts[order] + counts.sum() * 1e-6 + 1))
+    paths: list[list[tuple[int, int]]] = [[] for _ in range(256)]
+    open_ranges, node = [(0, 256)], 0
+    while open_ranges:
+        low, high = open_ranges.pop()
+        if high - low == 1:
+            continue
+        half = (weight[low] + weight[high]) / 2
+        cut = low + 1 + int(np.abs(weight[low + 1:high] - half).argmin())
+        for k in range(low, high):
+            paths[order[k]].append((node, int(k >= cut)))
+        open_ranges += [(low, cut), (cut, high)]
+        node += 1
     length = np.array([len(path) for path in paths])
     flat = np.array([step for path in paths for step in path])
-    return Code(length, np.cumsum(length) - length, flat[:, 0].astype(U64), flat[:, 1].astype(bool))
+    return Code(length, np.cumsum(length) - length, flat[:, 0].astype(U64) + U64(1), flat[:, 1].astype(bool))
 
 
-def choices(words: list[bytes], code: Code) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All choices in the words: the slots that know about each, the way taken, and the number of the word."""
-    data = np.frombuffer(b" ".join([*words, b""]), np.uint8)
-    size = np.array([len(word) + 1 for word in words])
-    start = np.repeat(np.cumsum(size) - size, size)
-    at = np.arange(len(data)) - start
-    known = np.zeros(len(data), U64)
+def hashed_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start and size of each word with its space, a hash of what precedes each byte in its word, and the words' hashes."""
+    end = np.flatnonzero(data == SPACE)
+    size = np.diff(end, prepend=-1)
+    start = end + 1 - size
+    within = np.arange(len(data)) - np.repeat(start, size)
+    hashed = common.mix(data.astype(U64) + U64(1) + (within.astype(U64) << U64(8)))
+    before = np.cumsum(hashed) - hashed
+    return start, size, before - np.repeat(before[start], size), before[end] + hashed[end] - before[start]
+
+
+def pair_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return common.mix(previous * U64(BASE)) + word
+
+
+@dataclass
+class Choices:
+    """All choices in the second words of pairs: the slots that know about each, a key for the choice after the whole
+    word before, the way taken and the number of the pair; and where the choices of each pair start."""
+
+    slots: np.ndarray
+    key: np.ndarray
+    way: np.ndarray
+    pair: np.ndarray
+    first: np.ndarray
+
+
+def table_bits(distinct: int) -> np.ndarray:
+    """Powers of two of the slots for the last 1, 2, 3 and 4 bytes and for the beginning of the word."""
+    most = min(max(math.ceil(math.log2(8 * distinct + 1)), LEAST_BITS), MOST_BITS)
+    return np.array([16, most - 2, most - 2, most - 1, most])
+
+
+def choices(text: bytes, code: Code, bits: np.ndarray) -> Choices:
+    """``text`` has both words of each pair, each followed by a space."""
+    data = np.frombuffer(text, np.uint8)
+    start, size, begun, whole = hashed_words(data)
+    length = size[1::2]
+    pair = np.repeat(np.arange(len(length)), length)
+    byte = np.arange(len(pair)) + (start[1::2] - np.cumsum(length) + length)[pair]
+    reach = byte - start[::2][pair]
+    known = np.zeros(len(byte), U64)
     contexts = []
     for back in (1, 2, 3, 4):
-        earlier = np.append(np.zeros(back, np.uint8), data[:-back])[:len(data)].astype(U64)
-        known = known * U64(257) + np.where(at >= back, earlier + U64(1), U64(0))
+        known = known * U64(257) + np.where(reach >= back, data[np.maximum(byte - back, 0)].astype(U64) + U64(1), U64(0))
         contexts.append(known)
-    hashed = common.mix(data.astype(U64) + U64(1) + (at.astype(U64) << U64(8)))
-    total = np.cumsum(hashed) - hashed
-    contexts.append(total - total[start])
-    way = code.length[data]
-    byte = np.repeat(np.arange(len(data)), way)
-    step = code.start[data][byte] + np.arange(len(byte)) - np.repeat(np.cumsum(way) - way, way)
+    contexts += [begun[byte], pair_keys(whole[::2][pair], begun[byte])]
+    way = code.length[data[byte]]
+    of = np.repeat(np.arange(len(byte)), way)
+    step = np.arange(len(of)) + (code.start[data[byte]] - np.cumsum(way) + way)[of]
     node = code.node[step] * U64(BASE)
-    slots = np.stack([(common.mix(context + U64(k))[byte] + node * (context[byte] | U64(1)) >> U64(64 - bits)).astype(np.int64) + offset
-                      for k, (context, bits, offset) in enumerate(zip(contexts, SLOTS, OFFSETS))])
-    return slots, code.way[step], np.repeat(np.arange(len(words)), size)[byte]
+    slots, offset = np.empty((len(bits), len(of)), np.int64), 0
+    for k, context in enumerate(contexts):
+        context = common.mix(context + U64(k))
+        key = context[of] + node * (context | U64(1))[of]
+        if k < len(bits):
+            slots[k] = (key >> U64(64 - bits[k])).astype(np.int64) + offset
+            offset += 1 << int(bits[k])
+    pair = pair[of]
+    return Choices(slots, key, code.way[step], pair, np.searchsorted(pair, np.arange(len(length))))
 
 
 @dataclass
@@ -114,179 +154,235 @@ class Mixer:
 
     @classmethod
     def new(cls) -> Mixer:
-        return cls(np.full((math.prod(GATES), len(SLOTS) + 1), 0.3), np.zeros(CALIBRATED), np.zeros(CALIBRATED))
+        return cls(np.full((math.prod(GATES), PREDICTORS + 1), 0.2), np.zeros(CALIBRATED), np.zeros(CALIBRATED))
 
 
 def mixed(mixer: Mixer, total: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Log-odds of a 1 for each choice, with the gate and the predictors' log-odds that made them."""
-    inputs = np.ones((len(SLOTS) + 1, total.shape[1]))
-    inputs[:-1] = np.log((ones + PRIOR) / (total - ones + PRIOR))
-    evidence = [np.minimum(np.log2(total[k] + 1) / 2, most - 1).astype(np.int64) for k, most in zip((4, 2), GATES)]
-    gate = evidence[0] * GATES[1] + evidence[1]
-    return np.clip(np.einsum("ij,ij->j", inputs, mixer.weights.T[:, gate]), -16, 16), gate, inputs
-
+    gate, inputs = evidence(total, ones)
+    return odds_of(mixer, gate, inputs), gate, inputs
 
-def calibration_class(odds: np.ndarray) -> np.ndarray:
-    return ((odds + 16) * (CALIBRATED / 32.001)).astype(np.int64)
 
-
-def learn(mixer: Mixer, tables: np.ndarray, words: list[bytes], code: Code, squares: np.ndarray) -> None:
-    """Predicts the words' choices as if training had lacked each word, then updates the mixer."""
-    slots, way, _ = choices(words, code)
-    total, ones = tables[0][slots] - 1.0, tables[1][slots] - way
-    odds, gate, inputs = mixed(mixer, np.maximum(total, 0), np.maximum(ones, 0))
-    error = way - 1 / (1 + np.exp(-odds))
-    each = np.bincount(gate, minlength=len(mixer.weights))
-    slope = np.stack([np.bincount(gate, error * x, len(each)) for x in inputs], axis=1) / np.maximum(each, 1)[:, None]
-    squares += slope ** 2
-    mixer.weights += RATE * slope / np.sqrt(squares + 1e-9)
-    classes = calibration_class(odds)
-    mixer.seen += np.bincount(classes, minlength=CALIBRATED)
-    mixer.ones += np.bincount(classes, way, CALIBRATED)
-
-
-def spelled(mixer: Mixer, tables: np.ndarray, words: list[bytes], code: Code) -> np.ndarray:
-    """log10 of the probability that each word is spelled as it is."""
-    slots, way, word = choices(words, code)
-    odds, _, _ = mixed(mixer, tables[0][slots], tables[1][slots])
-    middle = 1 / (1 + np.exp(-((np.arange(CALIBRATED) + 0.5) * 32 / CALIBRATED - 16)))
-    refined = (mixer.ones + 50 * middle) / (mixer.seen + 50)
-    p = (1 / (1 + np.exp(-odds)) * 3 + refined[calibration_class(odds)]) / 4
-    return np.bincount(word, np.log10(np.where(way, p, 1 - p)), len(words))
+def evidence(total: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    inputs = np.ones((PREDICTORS + 1, total.shape[1]), np.float32)
+    inputs[:-1] = np.log((ones + PRIOR) / (total - ones + PRIOR))
+    much = [np.minimum(np.log(total[k] + 1) / math.log(4) + 0.5, most - 1).astype(np.int64) for k, most in zip((5, 4), GATES)]
+    return much[0] * GATES[1] + much[1], inputs
 
 
-def profile(text: str) -> np.ndarray:
-    """Square roots of the shares of the bytes in a text, white space apart."""
-    used = np.bincount(np.frombuffer(text.encode().lower(), np.uint8), minlength=256).astype(float)
-    used[:33] = 0
-    return np.sqrt(used / max(used.sum(), 1))
+def odds_of(mixer: Mixer, gate: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    odds = np.zeros(len(gate), np.float32)
+    for weight, x in zip(mixer.weights.T.astype(np.float32), inputs):
+        odds += weight[gate] * x
+    return np.clip(odds, -16, 16)
 
 
-def class_centres(texts: list[str]) -> np.ndarray:
-    """Centres of up to ``CLASSES`` clusters of the texts' profiles, the first ones picked far apart."""
-    points = np.array([profile(text) for text in texts] or [np.zeros(256)])
-    centres = points[:1]
-    while len(centres) < CLASSES:
-        centres = np.vstack([centres, points[(points @ centres.T).max(axis=1).argmin()]])
-    for _ in range(20):
-        near = (points @ centres.T - (centres ** 2).sum(axis=1) / 2).argmax(axis=1)
-        centres = np.array([points[near == k].mean(axis=0) if (near == k).any() else centres[k] for k in range(CLASSES)])
-    return centres
+def calibration_class(odds: np.ndarray) -> np.ndarray:
+    return ((odds + 16) * (CALIBRATED / 32.001)).astype(np.int64)
 
 
-def text_class(rows: DataFrame) -> Column:
-    """The class of ``text``, with centres from a bounded sample of the training texts, picked by a hash of the id."""
-    ids = rows.where(~F.col("held_out")).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(CLASS_SAMPLE).collect()
-    ids = rows.sparkSession.createDataFrame(ids, "doc_id long")
-    sample = rows.join(F.broadcast(ids.distinct()), "doc_id").select("doc_id", "text").limit(2 * CLASS_SAMPLE).collect()
-    centres = class_centres([row.text for row in sorted(sample)])
+@dataclass
+class Shared:
+    """Contexts that go on in another block: their keys in order, and their counts in all blocks."""
 
-    @F.pandas_udf("int")
-    def nearest(texts: pd.Series) -> pd.Series:
-        profiles = np.array([profile(text) for text in texts]).reshape(-1, 256)
-        return pd.Series((profiles @ centres.T - (centres ** 2).sum(axis=1) / 2).argmax(axis=1), dtype="int32")
+    key: np.ndarray
+    total: np.ndarray
+    ones: np.ndarray
 
-    return nearest("text")
 
+def counted(found: Choices, n: np.ndarray, tables: np.ndarray, shared: Shared) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How often training had each choice, and took a 1 there, by predictor; and how often it had each pair's first word."""
+    key, at = np.unique(found.key, return_inverse=True)
+    each = n[found.pair].astype(float)
+    own = np.stack([np.bincount(at, each, len(key)), np.bincount(at, each * found.way, len(key))])
+    if len(shared.key):
+        place = np.minimum(np.searchsorted(shared.key, key), len(shared.key) - 1)
+        same = shared.key[place] == key
+        own[:, same] = shared.total[place[same]], shared.ones[place[same]]
+    known = np.empty((2, PREDICTORS, len(at)), np.float32)
+    for k in (0, 1):
+        np.take(tables[k], found.slots, out=known[k, :-1], mode="clip")
+        known[k, -1] = own[k][at]
+    return *known, own[0][at[found.first]]
+
+
+def learn(mixer: Mixer, squares: np.ndarray, found: Choices, n: np.ndarray, total: np.ndarray, ones: np.ndarray) -> None:
+    """Predicts each occurrence as if training had lacked it, then updates the mixer, some choices at a time."""
+    gates, all_inputs = evidence(np.maximum(total - 1, 0), np.clip(ones - found.way, 0, np.maximum(total - 1, 0)))
+    each = n[found.pair].astype(float)
+    for k in range(len(each) // CHOICES_AT_ONCE + 1):
+        gate, inputs, times, way = (x[..., k * CHOICES_AT_ONCE:(k + 1) * CHOICES_AT_ONCE] for x in (gates, all_inputs, each, found.way))
+        odds = odds_of(mixer, gate, inputs)
+        error = times * (way - 1 / (1 + np.exp(-odds)))
+        size = np.maximum(np.bincount(gate, times, len(mixer.weights)), 1)
+        slope = np.stack([np.bincount(gate, error * x, len(size)) for x in inputs], axis=1) / size[:, None]
+        squares += slope ** 2
+        mixer.weights += RATE * slope / np.sqrt(squares + 1e-9)
+        classes = calibration_class(odds)
+        mixer.seen += np.bincount(classes, times, CALIBRATED)
+        mixer.ones += np.bincount(classes, times * way, CALIBRATED)
+
+
+def spelled(mixer: Mixer, found: Choices, total: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each pair's second word after the first."""
+    odds = mixed(mixer, total, ones)[0].astype(float)
+    middle = 1 / (1 + np.exp(-((np.arange(CALIBRATED) + 0.5) * 32 / CALIBRATED - 16)))
+    refined = (mixer.ones + 50 * middle) / (mixer.seen + 50)
+    p = (1 / (1 + np.exp(-odds)) * 3 + refined[calibration_class(odds)]) / 4
+    return np.bincount(found.pair, np.log(np.where(found.way, p, 1 - p)) / math.log(10), len(found.first))
 
-def groups_of_words(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
-    """Rows of several batches together, about ``most`` at a time."""
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
-        if rows >= most:
-            yield pa.Table.from_batches(held)
-            held, rows = [], 0
-    if rows:
-        yield pa.Table.from_batches(held)
 
+def count_pairs(rows: DataFrame) -> DataFrame:
+    """``previous, word, group, n``: pairs of neighbouring words, with their count in training texts of a group.
 
-def count_words(rows: DataFrame) -> DataFrame:
-    """``word, n, groups``: every word's count in training texts, in all and in each group of documents that has it."""
+    The first word of a text follows an empty one. Pairs of texts that are held out are there too, with a count of 0.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, tuple[Counter, set]] = {}
 
         def sent() -> Iterator[pa.RecordBatch]:
             for group, (counts, others) in found.items():
-                words = [*counts, *(others - counts.keys())]
-                yield pa.record_batch({"word": pa.array(words, pa.binary()), "group": pa.array([group] * len(words), pa.int32()),
-                                       "n": pa.array([*counts.values(), *[0] * (len(words) - len(counts))], pa.int64())})
+                pairs = [*counts, *(others - counts.keys())]
+                n = [*counts.values(), *[0] * (len(pairs) - len(counts))]
+                for k in range(0, len(pairs), 100_000):
+                    previous, word = zip(*pairs[k:k + 100_000])
+                    yield pa.record_batch({"previous": pa.array(previous, pa.binary()), "word": pa.array(word, pa.binary()),
+                                           "group": pa.array([group] * len(word), pa.int32()), "n": pa.array(n[k:k + 100_000], pa.int64())})
             found.clear()
 
         for batch in batches:
             for text, group, held_out in zip(*(batch[k].to_pylist() for k in ("text", "group", "held_out"))):
-                found.setdefault(group, (Counter(), set()))[held_out].update([*text.encode().lower().split(), END])
+                words = [b"", *text.encode().lower().split(), END]
+                found.setdefault(group, (Counter(), set()))[held_out].update(zip(words, words[1:]))
             if sum(len(a) + len(b) for a, b in found.values()) > 1_000_000:
                 yield from sent()
         yield from sent()
 
-    words = rows.mapInArrow(run, "word binary, group int, n long")
-    return words.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("group", "n")).alias("groups"))
+    return rows.mapInArrow(run, "previous binary, word binary, group int, n long")
 
 
-def train(words: DataFrame, distinct: int) -> tuple[Code, Broadcast, Mixer]:
-    """Byte code, count tables and mixer from ``word, n``. What reaches the driver has a fixed size."""
-    context = words.sparkSession.sparkContext
-    words = words.coalesce(max(1, distinct // WORDS_PER_TASK + 1))
+def blocks_of_pairs(pairs: DataFrame) -> DataFrame:
+    """Sorted pairs in blocks: their text, counts, groups, how many groups each has, and the bytes used in training."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text, n, groups, sizes, held = [], [], [], [], 0
+
+        def block() -> pa.RecordBatch:
+            row = {"text": b"".join(text), "n": np.array(n, np.int64).tobytes(), "groups": np.array(groups, np.int32).tobytes(),
+                   "sizes": np.array(sizes, np.int32).tobytes()}
+            used = np.bincount(np.frombuffer(row["text"], np.uint8), minlength=256)
+            return pa.record_batch({k: pa.array([v], pa.binary()) for k, v in row.items()} | {"used": pa.array([used.tolist()], pa.list_(pa.int64()))})
+
+        for batch in batches:
+            for previous, word, times, own in zip(*(batch[k].to_pylist() for k in ("previous", "word", "n", "groups"))):
+                text.append(b"%b %b " % (previous, word))
+                n.append(times)
+                groups += own
+                sizes.append(len(own))
+                held += len(text[-1])
+                if len(n) >= BLOCK_PAIRS or held >= BLOCK_BYTES:
+                    yield block()
+                    text, n, groups, sizes, held = [], [], [], [], 0
+        if n:
+            yield block()
+
+    ordered = (pairs.repartitionByRange("previous", "word").groupBy("previous", "word")
+               .agg(F.sum("n").alias("n"), F.collect_set("group").alias("groups")).sortWithinPartitions("previous", "word"))
+    return ordered.mapInArrow(run, "text binary, n binary, groups binary, sizes binary, used array<long>")
+
+
+def block_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, np.ndarray]]:
+    for batch in batches:
+        for text, n in zip(batch["text"], batch["n"]):
+            yield text.as_py(), np.frombuffer(n.as_py(), np.int64)
+
+
+def shared_contexts(blocks: DataFrame, code: Code, bits: np.ndarray) -> Shared:
+    """Sums up the contexts of each block's first and last pair; only those that several blocks have reach the driver."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for text, n in block_rows(batches):
+            start, size, _, whole = hashed_words(np.frombuffer(text, np.uint8))
+            previous, end = whole[::2], (start + size)[1::2]
+            inner = np.flatnonzero((previous != previous[0]) & (previous != previous[-1]))
+            if len(inner):
+                text = text[:end[inner[0] - 1]] + text[end[inner[-1]]:]
+                n = np.delete(n, inner)
+            found = choices(text, code, bits)
+            key, at = np.unique(found.key, return_inverse=True)
+            outer = np.unique(at[(found.pair == 0) | (found.pair == len(n) - 1)])
+            each = n[found.pair].astype(float)
+            yield pa.record_batch({"key": pa.array(key[outer].view(np.int64)), "total": pa.array(np.bincount(at, each)[outer]),
+                                   "ones": pa.array(np.bincount(at, each * found.way)[outer])})
+
+    sums = blocks.select("text", "n").mapInArrow(run, "key long, total double, ones double").groupBy("key")
+    rows = sums.agg(F.sum("total").alias("total"), F.sum("ones").alias("ones"), F.count("*").alias("blocks")).where("blocks > 1").toArrow()
+    key = rows["key"].to_numpy().view(U64)
+    order = np.argsort(key)
+    return Shared(key[order], rows["total"].to_numpy()[order], rows["ones"].to_numpy()[order])
+
+
+def train(blocks: DataFrame, distinct: int) -> tuple[Code, np.ndarray, Broadcast, Mixer]:
+    """Byte code, slots, counts and mixer from blocks of pairs."""
+    bits = table_bits(distinct)
+    slots = int((1 << bits).sum())
 
     def bytes_used(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        used = np.zeros(256, np.int64)
-        for table in groups_of_words(batches, 100_000):
-            used += np.bincount(np.frombuffer(b" ".join([*table["word"].to_pylist(), b""]), np.uint8), minlength=256)
+        used = sum((np.array(row) for batch in batches for row in batch["used"].to_pylist()), np.zeros(256, np.int64))
         yield pa.record_batch({"used": pa.array([used.tolist()], pa.list_(pa.int64()))})
 
-    used = [row.used for row in words.mapInArrow(bytes_used, "used array<long>").collect()]
-    code = huffman(np.sum(used, axis=0) if used else np.zeros(256))
+    used = [row.used for row in blocks.select("used").mapInArrow(bytes_used, "used array<long>").collect()]
+    code = byte_tree(np.sum(used, axis=0) if used else np.zeros(256))
+    shared = shared_contexts(blocks, code, bits)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((2, OFFSETS[-1]))
-        for table in groups_of_words(batches, 8 * WORDS_AT_ONCE):
-            slots, way, _ = choices(table["word"].to_pylist(), code)
-            for row in slots:
-                np.add.at(tables[0], row, 1)
-                np.add.at(tables[1], row[way], 1)
-        for block in range(OFFSETS[-1] // BLOCK):
-            part = tables[:, block * BLOCK:(block + 1) * BLOCK]
-            if part.any():
-                yield pa.record_batch({"block": pa.array([block], pa.int32()), "counts": pa.array([part.astype(np.float32).tobytes()])})
+        tables = np.zeros((2, slots), np.float32)
+        for text, n in block_rows(batches):
+            found = choices(text, code, bits)
+            each = n[found.pair].astype(np.float32)
+            for row in found.slots:
+                np.add.at(tables[0], row, each)
+                np.add.at(tables[1], row[found.way], each[found.way])
+        for part in range(slots // PART):
+            counts = tables[:, part * PART:(part + 1) * PART]
+            if counts.any():
+                yield pa.record_batch({"part": pa.array([part], pa.int32()), "counts": pa.array([counts.tobytes()])})
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, total = None, None
+        part, total = None, np.zeros(2 * PART)
         for batch in batches:
-            for now, counts in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
-                if now != block:
-                    if block is not None:
-                        yield pa.record_batch({"block": pa.array([block], pa.int32()), "counts": pa.array([total.astype(np.float32).tobytes()])})
-                    block, total = now, np.zeros(2 * BLOCK)
-                total += np.frombuffer(counts, np.float32)
-        if block is not None:
-            yield pa.record_batch({"block": pa.array([block], pa.int32()), "counts": pa.array([total.astype(np.float32).tobytes()])})
-
-    schema = "block int, counts binary"
-    merged = words.mapInArrow(count, schema).repartition("block").sortWithinPartitions("block").mapInArrow(add, schema)
-    tables = np.zeros((2, OFFSETS[-1]), np.float32)
-    for block, counts in merged.collect():
-        tables[:, block * BLOCK:(block + 1) * BLOCK] = np.frombuffer(counts, np.float32).reshape(2, -1)
-    shared = context.broadcast(tables)
+            for now, counts in zip(batch["part"].to_pylist(), batch["counts"]):
+                if now != part:
+                    if part is not None:
+                        yield pa.record_batch({"part": pa.array([part], pa.int32()), "counts": pa.array([total.astype(np.float32).tobytes()])})
+                    part, total = now, np.zeros(2 * PART)
+                total += np.frombuffer(counts.as_py(), np.float32)
+        if part is not None:
+            yield pa.record_batch({"part": pa.array([part], pa.int32()), "counts": pa.array([total.astype(np.float32).tobytes()])})
+
+    schema = "part int, counts binary"
+    few = blocks.select("text", "n").coalesce(max(1, distinct // WORDS_PER_TASK + 1))
+    merged = few.mapInArrow(count, schema).repartition("part").sortWithinPartitions("part").mapInArrow(add, schema)
+    tables = np.zeros((2, slots), np.float32)
+    for part, counts in merged.collect():
+        tables[:, part * PART:(part + 1) * PART] = np.frombuffer(counts, np.float32).reshape(2, -1)
+    known = blocks.sparkSession.sparkContext.broadcast((tables, shared))
 
     def mix(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, squares, size = Mixer.new(), 0.0 * Mixer.new().weights, 0
-        for table in groups_of_words(batches, WORDS_AT_ONCE):
-            for start in range(0, len(table), WORDS_AT_ONCE):
-                some = table.slice(start, WORDS_AT_ONCE)
-                learn(mixer, shared.value, some["word"].to_pylist(), code, squares)
-                size += len(some)
+        mixer, size = Mixer.new(), 0
+        squares = np.zeros_like(mixer.weights)
+        for text, n in block_rows(batches):
+            found = choices(text, code, bits)
+            learn(mixer, squares, found, n, *counted(found, n, *known.value)[:2])
+            size += int(n.sum())
         if size:
             yield pa.record_batch({k: pa.array([v], pa.list_(pa.float64())) for k, v in (
                 ("weights", mixer.weights.ravel()), ("seen", mixer.seen), ("ones", mixer.ones), ("size", np.array([float(size)])))})
 
-    parts = words.mapInArrow(mix, "weights array<double>, seen array<double>, ones array<double>, size array<double>").collect()
+    parts = blocks.select("text", "n").mapInArrow(mix, "weights array<double>, seen array<double>, ones array<double>, size array<double>").collect()
     mixer = Mixer.new()
     if parts:
         mixer.weights = np.average([p.weights for p in parts], axis=0, weights=[p["size"][0] for p in parts]).reshape(mixer.weights.shape)
         mixer.seen, mixer.ones = np.sum([p.seen for p in parts], axis=0), np.sum([p.ones for p in parts], axis=0)
-    return code, shared, mixer
+    return code, bits, known, mixer
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -300,75 +396,62 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     spark = common.text_session(docs.sparkSession)
     rows = common.texts(docs, id_col, text_col).withColumn("held_out", (common.crc_bucket(F.col("doc_id"), 10) == 0) & F.col("doc_id").isNotNull())
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size, ends = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(~F.col("held_out"))).first()
     number = size // GROUP_BYTES + 1
-    part = common.id_ranges(rows.select("doc_id"), "doc_id", number)
-    rows = rows.withColumn("group", part * CLASSES + text_class(rows))
-    path = session.new_output_path(spark, "words")
-    count_words(rows).write.parquet(path)
-    words = spark.read.parquet(path)
-    known = words.where("n > 0")
-    distinct, tokens, once = known.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
-    code, tables, mixer = train(known.select("word"), distinct)
+    rows = rows.withColumn("group", common.id_ranges(rows.select("doc_id"), "doc_id", number))
+    path = session.new_output_path(spark, "pairs")
+    count_pairs(rows).write.parquet(path)
+    pairs = spark.read.parquet(path)
+    # Every word but the end comes before another one.
+    before, tokens = pairs.where("n > 0").agg(F.count_distinct(F.when(F.octet_length("previous") > 0, F.col("previous"))), F.coalesce(F.sum("n"), F.lit(0))).first()
+    distinct = before + (ends > 0)
+    path = session.new_output_path(spark, "blocks")
+    blocks_of_pairs(pairs).write.parquet(path)
+    blocks = spark.read.parquet(path).drop("used")
+    code, bits, known, mixer = train(spark.read.parquet(path), distinct)
     floor = math.log10(tokens + 0.1 * (distinct + 1))
-    by_class = known.select("word", F.explode("groups").alias("g")).groupBy("word", (F.col("g.group") % CLASSES).alias("class"))
-    by_class = by_class.agg(F.sum("g.n").alias("n")).groupBy("class").agg(F.sum("n"), F.count_if(F.col("n") == 1)).collect()
-    class_tokens = np.ones(CLASSES)
-    for number_of_class, n, _ in by_class:
-        class_tokens[number_of_class] += n
-    # What share of tokens is new, to the corpus or to a class, shows in how many occurred only once (Good and Turing).
-    new = (once + 1) / (tokens + 2)
-    elsewhere = max((sum(row[2] for row in by_class) + 1) / (tokens + 2) - new, 1e-6)
-    blend = np.array([1 - new - elsewhere, elsewhere, new])
-    class_score = np.log10(class_tokens / class_tokens.sum())
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in groups_of_words(batches, 100_000):
-            found = table["word"].to_pylist()
-            spelling = np.concatenate([spelled(mixer, tables.value, found[k:k + 8 * WORDS_AT_ONCE], code)
-                                     for k in range(0, len(found), 8 * WORDS_AT_ONCE)])
-            counts, lists = table["n"].to_numpy(), table["groups"].combine_chunks()
-            group, n = (lists.flatten().field(k).to_numpy() for k in (0, 1))
-            word = np.repeat(np.arange(len(found)), lists.value_lengths().to_numpy())
-            in_class = np.bincount(word * CLASSES + group % CLASSES, n, len(found) * CLASSES)[word * CLASSES + group % CLASSES]
-            with np.errstate(divide="ignore"):
-                seen = np.log(blend[0] * in_class / class_tokens[group % CLASSES] + blend[1] * counts[word] / max(tokens, 1))
-            # Added as logarithms, since the probability of a long word's spelling is too small for a float.
-            scores = np.logaddexp(seen, math.log(blend[2]) + spelling[word] * math.log(10)) / math.log(10)
-            once_each = np.unique(group.astype(np.int64) * len(found) + word, return_index=True)[1]
-            group, word, scores = group[once_each], word[once_each], scores[once_each]
-            order = np.argsort(group, kind="stable")
-            for some in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-                own = word[some]
-                yield pa.record_batch({"group": pa.array([int(group[some[0]])], pa.int32()), "words": pa.array([b" ".join([found[k] for k in own])]),
-                                       "counts": pa.array([counts[own].tobytes()]), "scores": pa.array([scores[some].tobytes()])})
+        for batch in batches:
+            for (text, n), groups, sizes in zip(block_rows([batch]), batch["groups"], batch["sizes"]):
+                found = choices(text, code, bits)
+                total, ones, before = counted(found, n, *known.value)
+                whole = hashed_words(np.frombuffer(text, np.uint8))[3]
+                told = np.empty(len(n), TOLD)
+                told["pair"], told["score"] = pair_keys(whole[::2], whole[1::2]), spelled(mixer, found, total, ones)
+                told["count"] = before
+                group = np.frombuffer(groups.as_py(), np.int32)
+                pair = np.repeat(np.arange(len(n)), np.frombuffer(sizes.as_py(), np.int32))
+                order = np.argsort(group, kind="stable")
+                for some in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+                    yield pa.record_batch({"group": pa.array([int(group[some[0]])], pa.int32()), "told": pa.array([told[pair[some]].tobytes()])})
 
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), number)
-    sent = words.mapInArrow(score, "group int, words binary, counts binary, scores binary")
+    sent = blocks.mapInArrow(score, "group int, told binary")
     met = (sent.unionByName(rows, allowMissingColumns=True).repartition(tasks, "group")
-           .sortWithinPartitions("group", F.col("words").isNull()))
+           .sortWithinPartitions("group", F.col("told").isNull()))
 
     def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, place, parts, values = None, {}, [], None
+        group, parts, told = None, [], None
         for batch in batches:
             out = []
-            for at, words, counts, scores, doc_id, text, held_out in zip(*(batch[k].to_pylist() for k in (
-                    "group", "words", "counts", "scores", "doc_id", "text", "held_out"))):
+            for at, some, doc_id, text, held_out in zip(*(batch[k].to_pylist() for k in ("group", "told", "doc_id", "text", "held_out"))):
                 if at != group:
-                    group, place, parts, values = at, {}, [], None
-                if words is not None:
-                    found = words.split(b" ")
-                    place.update(zip(found, range(len(place), len(place) + len(found))))
-                    parts.append((np.frombuffer(counts, np.int64), np.frombuffer(scores)))
+                    group, parts, told = at, [], None
+                if some is not None:
+                    parts.append(np.frombuffer(some, TOLD))
                     continue
-                if values is None:
-                    counts, scores = (np.concatenate(x) for x in zip(*parts))
-                    values = np.stack([counts > 0, np.log10(counts + 0.1) - floor, scores], axis=1)
-                tokens_here = [*text.encode().lower().split(), END]
-                sums = values[list(map(place.__getitem__, tokens_here))].sum(axis=0)
-                score = sums[2] + class_score[group % CLASSES]
-                written = sum(map(len, tokens_here)) + len(tokens_here)
-                out.append((doc_id, held_out, len(tokens_here), int(sums[0]), tokens, sums[1], score, -score / math.log10(2) / written))
+                if told is None:
+                    told = np.concatenate(parts)
+                    told = told[np.argsort(told["pair"])]
+                    keys, parts = told["pair"].copy(), []
+                written = b" ".join([b"", *text.encode().lower().split(), END, b""])
+                whole = hashed_words(np.frombuffer(written, np.uint8))[3]
+                own = told[np.searchsorted(keys, pair_keys(whole[:-1], whole[1:]))]
+                counts = np.append(own["count"][1:], ends)
+                score = float(own["score"].sum(dtype=float))
+                out.append((doc_id, held_out, len(own), int((counts > 0).sum()), tokens, float((np.log10(counts + 0.1) - floor).sum()),
+                            score, -score / math.log10(2) / (len(written) - 1)))
             if out:
                 kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
                 yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*out), kinds)], names=names)

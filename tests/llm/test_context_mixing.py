@@ -2,8 +2,10 @@ import math
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from hourglass import session
 from hourglass.llm import context_mixing
 
 from .rows import ODD, by_id, prose, table
@@ -43,20 +45,58 @@ def test_predicts_held_out_texts_better_than_word_frequencies(spark):
 
 def test_probabilities_of_a_words_next_byte_sum_to_one():
     """All bytes that may follow the same beginning, as a path of choices each."""
-    import numpy as np
-
-    words = [b"this", b"that", b"the", b"other"]
-    code = context_mixing.huffman(np.bincount(np.frombuffer(b" ".join(words), np.uint8), minlength=256))
-    tables = np.zeros((2, context_mixing.OFFSETS[-1]), np.float32)
-    slots, way, _ = context_mixing.choices(words, code)
-    for row in slots:
+    text = b"is this is that is the is other "
+    code = context_mixing.byte_tree(np.bincount(np.frombuffer(text, np.uint8), minlength=256))
+    assert math.isclose(sum(2.0 ** -code.length), 1)
+    bits = context_mixing.table_bits(5)
+    tables = np.zeros((2, (1 << bits).sum()), np.float32)
+    found = context_mixing.choices(text, code, bits)
+    for row in found.slots:
         np.add.at(tables[0], row, 1)
-        np.add.at(tables[1], row[way], 1)
+        np.add.at(tables[1], row[found.way], 1)
+    # Each next byte is a path of its own; what follows it is left out.
+    after = context_mixing.choices(b"".join(b"is th%c " % k for k in range(256) if k != 32), code, bits)
     mixer = context_mixing.Mixer.new()
-    # An end of word is a space, so the one-byte rest of each word is that byte's path and then the space's.
-    after = context_mixing.spelled(mixer, tables, [b"th" + bytes([k]) for k in range(256)], code)
-    assert np.isfinite(after).all() and 10 ** after.max() < 1
-    assert math.isclose(sum(2.0 ** -code.length), 1)
+    total, ones = (np.vstack([table[after.slots], np.zeros(len(after.way))]) for table in tables)
+    odds = context_mixing.mixed(mixer, total, ones)[0]
+    p = np.where(after.way, 1 / (1 + np.exp(-odds)), 1 / (1 + np.exp(odds)))
+    lengths, spared = code.length[[k for k in range(256) if k != 32]], code.length[list(b"th")].sum()
+    next_byte = [p[first + spared:first + spared + size].prod() for first, size in zip(after.first, lengths)]
+    ended = context_mixing.choices(b"is th ", code, bits)
+    total, ones = (np.vstack([table[ended.slots], np.zeros(len(ended.way))]) for table in tables)
+    odds = context_mixing.mixed(mixer, total, ones)[0]
+    end = np.where(ended.way, 1 / (1 + np.exp(-odds)), 1 / (1 + np.exp(odds)))[spared:].prod()
+    assert math.isclose(sum(next_byte) + end, 1, rel_tol=1e-4)
+
+
+def test_word_order_counts(spark):
+    """Made-up texts in which each word always has the same successor; a held-out text has them in another order."""
+    words = [f"w{k}" for k in range(50)]
+    ordered, mixed = " ".join(words * 4), " ".join(words[::-1] * 4)
+    held_out = [k for k in range(1, 200) if zlib.crc32(str(k).encode()) % 10 == 0][:2]
+    found = by_id(context_mixing.score_texts(table(spark, [(k, mixed if k == held_out[1] else ordered) for k in range(1, 200)])))
+    assert found[held_out[0]].score > found[held_out[1]].score + 50
+
+
+def test_blocks_do_not_change_counts(spark, monkeypatch):
+    """Contexts that go on over many small blocks are counted as in a single one."""
+    docs = table(spark, [prose(k, 60, 12) for k in range(60)])
+    pairs = session.cut(context_mixing.count_pairs(docs.selectExpr("text", "0 AS `group`", "false AS held_out")))
+    code, bits = context_mixing.byte_tree(np.ones(256)), context_mixing.table_bits(12)
+    tables, none = np.zeros((2, (1 << bits).sum()), np.float32), context_mixing.Shared(*np.zeros((3, 0)))
+
+    def counts(blocks, shared):
+        found = {}
+        for row in blocks.collect():
+            n, here = np.frombuffer(row.n, np.int64), context_mixing.choices(row.text, code, bits)
+            total, ones, _ = context_mixing.counted(here, n, tables, shared)
+            found |= dict(zip(here.key.tolist(), zip(total[-1], ones[-1])))
+        return found
+
+    whole = counts(context_mixing.blocks_of_pairs(pairs.coalesce(1)).coalesce(1), none)
+    monkeypatch.setattr(context_mixing, "BLOCK_PAIRS", 3)
+    small = session.cut(context_mixing.blocks_of_pairs(pairs))
+    assert small.count() > 20 and counts(small, context_mixing.shared_contexts(small, code, bits)) == whole
 
 
 @pytest.mark.parametrize("rows", [[], [(None, "a b"), (None, None)], [(1, "a"), (1, "a")]])
