@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hourglass import session
 from hourglass.llm import (byte_pairs, common, context_mixing, digest_index, fingerprints, packing, repeated_passages,
-                           simhash, site_quality, toxicity, warc)
+                           simhash, site_quality, toxicity, warc, word_transducer)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -82,3 +82,12 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_index(spark: SparkSession) -> digest_index.DigestIndex:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return digest_index.DigestIndex(spark, f"text_digests_{uuid.uuid4().hex}", session.new_output_path(spark, "digests"), buckets)
+
+
+def word_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Token counts and digests of all documents, encoded through a lexicon of their frequent words and decoded again."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizers)
+    encoded = word_transducer.encode_documents(common.read_table(spark, tables_dir, "documents"), tokenizer)
+    listed = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
