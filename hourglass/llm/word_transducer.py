@@ -17,7 +17,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,10 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 LEXICON_WORDS = 1 << 17
 #: Longer words are rarely repeated and always merged.
 LONGEST_WORD = 64
+#: A worker keeps the ids of so many words between batches; then it starts anew.
+RECENT_WORDS = 400_000
+#: A task counts so many different words before it hands them on.
+COUNTED_WORDS = 300_000
 #: Ends every word in the automaton; this byte doesn't occur in UTF-8.
 END = 0xFF
 #: The rank of pairs that aren't merged.
@@ -51,7 +55,9 @@ class Merges:
         spelled = {character: byte for byte, character in byte_characters().items()}
         self.ids = {bytes(map(spelled.__getitem__, token)): k for token, k in described["model"]["vocab"].items()}
         self.special = {token["content"]: token["id"] for token in described["added_tokens"]}
-        self.tokens = {k: token for token, k in self.ids.items()} | {k: text.encode() for text, k in self.special.items()}
+        spellings = {k: token for token, k in self.ids.items()} | {k: text.encode() for text, k in self.special.items()}
+        self.tokens = np.empty(max(spellings) + 1, object)
+        self.tokens[list(spellings)] = list(spellings.values())
         self.bytes = [self.ids.get(bytes([byte])) for byte in range(256)]
         self.pairs = {}
         for rank, pair in enumerate(described["model"]["merges"]):
@@ -277,21 +283,28 @@ class Encoder:
 
     def __init__(self, merges: Merges, lexicon: Transducer):
         self.merges, self.lexicon = merges, lexicon
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed 32-bit ids of every text. A special token's string becomes that token."""
         cut = [self._parts(text) for text in texts]
-        known = self._looked_up(chain.from_iterable(cut))
-        unseen = {word: self.merges.pieces(word) for word, ids in known.items() if ids is None and word not in self.merges.special}
-        pieces = self._looked_up(chain.from_iterable(unseen.values()))
+        if len(self.known) > RECENT_WORDS:
+            self.known.clear()
+        known, special = self.known, self.merges.special
+        new = self._looked_up(set(chain.from_iterable(cut)) - known.keys())
+        # A word of letters alone is one piece.
+        unseen = {word: [word] if word.replace(" ", "", 1).isalpha() else self.merges.pieces(word)
+                  for word, ids in new.items() if ids is None and word not in special}
+        distinct = set(chain.from_iterable(unseen.values()))
+        pieces = dict.fromkeys(distinct & unseen.keys()) | self._looked_up(distinct - unseen.keys())
         rare = [piece for piece, ids in pieces.items() if ids is None]
         pieces.update(zip(rare, self.merges.merge([piece.encode() for piece in rare])))
+        known |= new
         known.update((word, b"".join(map(pieces.__getitem__, parts))) for word, parts in unseen.items())
-        known.update((word, np.array([k], "<u4").tobytes()) for word, k in self.merges.special.items())
+        known.update((word, np.array([k], "<u4").tobytes()) for word, k in special.items())
         return [b"".join(map(known.__getitem__, parts)) for parts in cut]
 
-    def _looked_up(self, spelled: Iterable[str]) -> dict[str, bytes | None]:
-        distinct = list(dict.fromkeys(spelled))
+    def _looked_up(self, distinct: set[str]) -> dict[str, bytes | None]:
         return dict(zip(distinct, self.lexicon.look_up([word.encode() for word in distinct])))
 
     def _parts(self, text: str) -> list[str]:
@@ -304,7 +317,7 @@ class Encoder:
         return parts + words(text[at:])
 
     def decode(self, packed: bytes) -> str:
-        return b"".join(map(self.merges.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
+        return b"".join(self.merges.tokens[np.frombuffer(packed, "<u4")].tolist()).decode("utf-8", "replace")
 
 
 @cache
@@ -319,16 +332,26 @@ def encoder(tokenizer_file: str, lexicon_file: str) -> Encoder:
 
 
 def frequent_words(texts: DataFrame, count: int = LEXICON_WORDS) -> list[str]:
-    """The words that occur most in all texts, counted in whole; of equals, those that sort first."""
+    """At most ``count`` of the words that occur most in all texts, counted in whole.
+
+    Words are ranked by the order of magnitude of their counts, in steps of a tenth; a step is taken whole or
+    not at all, so that no task or driver has to sort more words than it returns.
+    """
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = Counter(chain.from_iterable(map(words, batch["text"].to_pylist())))
-            if counts:
+        counts: Counter[str] = Counter()
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                counts.update(chain.from_iterable(map(words, batch["text"].to_pylist())))
+            if counts and (batch is None or len(counts) > COUNTED_WORDS):
                 yield pa.record_batch([pa.array(list(counts)), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
-
-    counts = texts.select("text").mapInArrow(tally, "word string, n long")
-    total = counts.groupBy("word").agg(F.sum("n").alias("n")).where((F.col("n") > 1) & (F.octet_length("word") <= LONGEST_WORD))
-    return [row.word for row in total.orderBy(F.desc("n"), "word").limit(count).collect()]
+                counts.clear()
+
+    counts = texts.select("text").mapInArrow(tally, "word string, n long").where(F.octet_length("word") <= LONGEST_WORD)
+    step = F.floor(F.log(1.1, "n"))
+    repeated = session.cut(counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").select("word", step.alias("step")))
+    steps = repeated.groupBy("step").count().orderBy(F.desc("step")).collect()
+    fitting = [row.step for row, total in zip(steps, accumulate(row["count"] for row in steps)) if total <= count]
+    return [row.word for row in repeated.where(F.col("step") >= fitting[-1]).collect()] if fitting else []
 
 
 def share_lexicon(texts: DataFrame, tokenizer_file: str) -> str:
