@@ -39,78 +39,86 @@ def clean_state(tables_dir: str):
     return projects, tasks, frames, commands
 
 
-def replay(tables_dir: str):
-    """Returns (frames rows, outcome rows) of a full stepwise replay."""
+def seconds(start, end):
+    return (end - start) // dt.timedelta(seconds=1)
+
+
+def owners_and_logs(tables_dir: str):
+    """Each owner's ledger as changeable state, and each owner's commands in order."""
     projects, tasks, frames, commands = clean_state(tables_dir)
-    by_owner = defaultdict(lambda: {"projects": [], "tasks": {}, "frames": {}})
+    states = defaultdict(lambda: {"projects": [], "tasks": {}, "frames": {}})
     for o, p, n in projects:
-        by_owner[o]["projects"].append((p, n))
+        states[o]["projects"].append((p, n))
     for o, t, p, n, m in tasks:
-        by_owner[o]["tasks"][t] = [p, n, m]
+        states[o]["tasks"][t] = [p, n, m]
     for o, f, t, s, so, e, eo in frames:
-        by_owner[o]["frames"][f] = [t, s, so, e, eo, 0 if e is None else None]
-    cmds = defaultdict(list)
+        states[o]["frames"][f] = [t, s, so, e, eo, 0 if e is None else None]
+    logs = defaultdict(list)
     for c in commands:
-        cmds[c[0]].append(c)
-    outcomes = []
-    for owner, log in cmds.items():
-        st = by_owner[owner]
-        max_f = max(st["frames"], default=0)
-        max_t = max(st["tasks"], default=0)
-        for (_, seq, ts, off, op, project, task, delta, switch) in sorted(log, key=lambda c: c[1]):
-            op = (op or "").strip().lower()
-            running = sorted(f for f, v in st["frames"].items() if v[3] is None)
-            if op not in KNOWN:
-                outcomes.append((owner, seq, "invalid"))
-                continue
-            if op == "start":
-                if not project or not task:
-                    outcomes.append((owner, seq, "invalid"))
-                    continue
-                pids = [p for p, n in st["projects"] if n == project]
-                if not pids:
-                    outcomes.append((owner, seq, "project_missing"))
-                    continue
-                pid = min(pids)
-                tids = [t for t, v in st["tasks"].items() if v[0] == pid and v[1] == task]
-                tid = min(tids) if tids else None
-                if tid is not None and any(st["frames"][f][0] == tid for f in running):
-                    outcomes.append((owner, seq, "already_running"))
-                    continue
-                if running and not switch:
-                    outcomes.append((owner, seq, "declined"))
-                    continue
-                for f in running:
-                    st["frames"][f][3] = ts
-                    st["frames"][f][4] = off
-                if tid is None:
-                    max_t += 1
-                    tid = max_t
-                    st["tasks"][tid] = [pid, task, False]
-                max_f += 1
-                st["frames"][max_f] = [tid, ts + dt.timedelta(seconds=delta), off, None, None, seq]
-                outcomes.append((owner, seq, "ok"))
-                continue
-            if not running:
-                outcomes.append((owner, seq, "not_running"))
-                continue
-            if op == "stop":
-                for f in running:
-                    st["frames"][f][3] = ts + dt.timedelta(seconds=delta)
-                    st["frames"][f][4] = off
-            elif op == "cancel":
-                for f in running:
-                    del st["frames"][f]
-                used = {v[0] for v in st["frames"].values()}
-                for t in [t for t in st["tasks"] if t not in used]:
-                    del st["tasks"][t]
-            else:
-                base = st["frames"][running[0]][1]
-                for f in running:
-                    st["frames"][f][1] = base + dt.timedelta(seconds=delta)
-            outcomes.append((owner, seq, "ok"))
+        logs[c[0]].append(c[1:])
+    for o in logs:
+        states[o]["last_frame"] = max(states[o]["frames"], default=0)
+        states[o]["last_task"] = max(states[o]["tasks"], default=0)
+        logs[o].sort(key=lambda c: c[0])
+    return states, logs
+
+
+def running_frames(st):
+    return sorted(f for f, v in st["frames"].items() if v[3] is None)
+
+
+def apply_command(st, command) -> str:
+    """Changes one owner's state by one command; returns its outcome."""
+    seq, ts, off, op, project, task, delta, switch = command
+    op = (op or "").strip().lower()
+    running = running_frames(st)
+    if op not in KNOWN:
+        return "invalid"
+    if op == "start":
+        if not project or not task:
+            return "invalid"
+        pids = [p for p, n in st["projects"] if n == project]
+        if not pids:
+            return "project_missing"
+        pid = min(pids)
+        tids = [t for t, v in st["tasks"].items() if v[0] == pid and v[1] == task]
+        tid = min(tids) if tids else None
+        if tid is not None and any(st["frames"][f][0] == tid for f in running):
+            return "already_running"
+        if running and not switch:
+            return "declined"
+        for f in running:
+            st["frames"][f][3:5] = ts, off
+        if tid is None:
+            tid = st["last_task"] = st["last_task"] + 1
+            st["tasks"][tid] = [pid, task, False]
+        st["last_frame"] += 1
+        st["frames"][st["last_frame"]] = [tid, ts + dt.timedelta(seconds=delta), off, None, None, seq]
+        return "ok"
+    if not running:
+        return "not_running"
+    if op == "stop":
+        for f in running:
+            st["frames"][f][3:5] = ts + dt.timedelta(seconds=delta), off
+    elif op == "cancel":
+        for f in running:
+            del st["frames"][f]
+        used = {v[0] for v in st["frames"].values()}
+        for t in [t for t in st["tasks"] if t not in used]:
+            del st["tasks"][t]
+    else:
+        base = st["frames"][running[0]][1]
+        for f in running:
+            st["frames"][f][1] = base + dt.timedelta(seconds=delta)
+    return "ok"
+
+
+def replay(tables_dir: str):
+    """Returns (frames rows, outcome rows) of a full stepwise replay."""
+    states, logs = owners_and_logs(tables_dir)
+    outcomes = [(owner, c[0], apply_command(states[owner], c)) for owner, log in logs.items() for c in log]
     rows = []
-    for owner, st in by_owner.items():
+    for owner, st in states.items():
         names = dict(st["projects"])
         for f, (t, s, so, e, eo, opened) in st["frames"].items():
             if opened is None:
@@ -118,3 +126,54 @@ def replay(tables_dir: str):
             p, n, _ = st["tasks"][t]
             rows.append((owner, opened, names.get(p), n, s, so, e, eo))
     return rows, outcomes
+
+
+def receipts(tables_dir: str):
+    """What every command reports back, worked out from the whole ledger around each command."""
+    states, logs = owners_and_logs(tables_dir)
+    rows = []
+    for owner, log in logs.items():
+        st = states[owner]
+        names = dict(st["projects"])
+
+        def tell(seq, event, frame, ts, tasks):
+            task, start, _, end = st["frames"].get(frame, frames.get(frame))[:4]
+            held = frames if event == "cancelled" else st["frames"]
+            total = sum(seconds(v[1], v[3] or ts) for v in held.values() if v[0] == task)
+            rows.append((owner, seq, event, names[tasks[task][0]], tasks[task][1], seconds(start, end or ts), total))
+
+        for command in log:
+            seq, ts, _, op = command[:4]
+            running = running_frames(st)
+            frames = {f: list(v) for f, v in st["frames"].items()} if (op or "").strip().lower() == "cancel" else {}
+            tasks = dict(st["tasks"])
+            outcome, op = apply_command(st, command), (op or "").strip().lower()
+            if outcome in ("already_running", "declined"):
+                tell(seq, "running", running[0], ts, tasks)
+            if outcome == "ok" and running:
+                tell(seq, {"start": "stopped", "stop": "stopped", "cancel": "cancelled", "shift": "shifted"}[op], running[0], ts, tasks)
+            if outcome == "ok" and op == "start":
+                tell(seq, "started", st["last_frame"], ts, st["tasks"])
+    return rows
+
+
+def daily_status(tables_dir: str, first: dt.date, last: dt.date):
+    """Each owner's running task at the end of each day, from a replay that is cut off there."""
+    states, logs = owners_and_logs(tables_dir)
+    rows = []
+    for owner, st in states.items():
+        names, log = dict(st["projects"]), logs.get(owner, [])
+        day = first
+        while st["projects"] and day <= last:
+            end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+            latest = max((c[0] for c in log if c[1] < end), default=None)
+            while log and latest is not None and log[0][0] <= latest:
+                apply_command(st, log.pop(0))
+            running = running_frames(st)
+            if running:
+                task, start = st["frames"][running[0]][:2]
+                rows.append((owner, day, True, names[st["tasks"][task][0]], st["tasks"][task][1], start, seconds(start, end)))
+            else:
+                rows.append((owner, day, False, None, None, None, None))
+            day += dt.timedelta(days=1)
+    return rows
