@@ -7,7 +7,9 @@ tables loaded into Python.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import defaultdict
+from fractions import Fraction
 
 import duckdb
 
@@ -177,3 +179,107 @@ def daily_status(tables_dir: str, first: dt.date, last: dt.date):
                 rows.append((owner, day, False, None, None, None, None))
             day += dt.timedelta(days=1)
     return rows
+
+
+def read_time(text):
+    """(instant, offset in minutes, year) of strict RFC 3339 text, or None."""
+    found = re.fullmatch(r"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(?:\.(\d{1,9}))?(?:Z|([+-])(\d\d):(\d\d))", text or "", re.ASCII)
+    if not found:
+        return None
+    wall, fraction, sign, hours, minutes = found.groups()
+    if sign and (int(hours) > 23 or int(minutes) > 59):
+        return None
+    try:
+        at = dt.datetime.fromisoformat(wall)
+    except ValueError:
+        return None
+    offset = (-1 if sign == "-" else 1) * (60 * int(hours or 0) + int(minutes or 0))
+    year = at.year
+    if year == 1:
+        return None, offset, year
+    at = at.replace(tzinfo=dt.timezone.utc) - dt.timedelta(minutes=offset)
+    return at + dt.timedelta(microseconds=int(((fraction or "") + "000000")[:6])), offset, year
+
+
+def legacy_frames(tables_dir: str):
+    """(accepted frames, refused rows) of the legacy dump."""
+    frames, refused = [], []
+    rows = duckdb.sql(f"SELECT DISTINCT owner_id, id, task_id, start_time, end_time FROM '{tables_dir}/raw_frames.parquet'").fetchall()
+    for owner, k, task, start, end in rows:
+        began, ended = read_time(start), read_time(end)
+        reason = ("bad_start" if began is None else "bad_end" if end is not None and ended is None
+                  else "zero_end" if ended and ended[2] == 1 else None)
+        if reason:
+            refused.append((owner, k, reason, start, end))
+        else:
+            frames.append((owner, k, task, *began[:2], *(ended[:2] if ended else (None, None))))
+    return frames, refused
+
+
+def read_duration(text):
+    """Whole microseconds of duration text, or None."""
+    number, units = r"(\d+\.?\d*|\.\d+)", {"ns": 1, "us": 10**3, "µs": 10**3, "μs": 10**3, "ms": 10**6, "s": 10**9, "m": 60 * 10**9, "h": 3600 * 10**9}
+    pair = f"{number}({'|'.join(units)})"
+    if not re.fullmatch(f"[-+]?(0|({pair})+)", text or "", re.ASCII):
+        return None
+    nanos = sum(int(Fraction("0" + value if value[0] == "." else value.rstrip(".")) * units[unit]) for value, unit in re.findall(pair, text))
+    return (-1 if text[0] == "-" else 1) * (nanos // 1000)
+
+
+def book_entries(states, tables_dir: str):
+    """Books all manual entries into the owners' states; returns (outcome rows, created tasks)."""
+    entries = duckdb.connect()
+    entries.execute("SET TimeZone = 'UTC'")
+    rows = entries.execute("SELECT DISTINCT entry_id, owner_id, entered_at, offset_min, project, task, duration, shift "
+                           f"FROM '{tables_dir}/timesheet.parquet' ORDER BY entry_id").fetchall()
+    outcomes, created = [], []
+    for st in states.values():
+        st["next_frame"], st["next_task"] = max(st["frames"], default=0), max(st["tasks"], default=0)
+    for entry, owner, at, offset, project, task, duration, shift in rows:
+        st, length = states[owner], read_duration(duration)
+        pids = [p for p, n in st["projects"] if n == project]
+        if length is None or not pids:
+            outcomes.append((entry, owner, "bad_duration" if length is None else "project_missing", *[None] * 5))
+            continue
+        tids = [t for t, v in st["tasks"].items() if v[:2] == [min(pids), task]]
+        if not tids:
+            st["next_task"] += 1
+            tids = [st["next_task"]]
+            st["tasks"][tids[0]] = [min(pids), task, False]
+            created.append((owner, tids[0], min(pids), task, False))
+        end = at + dt.timedelta(microseconds=read_duration(shift) or 0)
+        start = (end - dt.timedelta(microseconds=length)).replace(microsecond=0)
+        end = end.replace(microsecond=0)
+        st["next_frame"] += 1
+        st["frames"][st["next_frame"]] = [min(tids), start, offset, end, offset, "manual"]
+        outcomes.append((entry, owner, "ok", st["next_frame"], min(tids), start, end, seconds(start, end)))
+    return outcomes, created
+
+
+def hours_by_source(tables_dir: str):
+    """Seconds per owner, project, task name, month and source after loading all sources in turn."""
+    states, logs = owners_and_logs(tables_dir)
+    legacy = defaultdict(list)
+    for owner, k, task, *times in legacy_frames(tables_dir)[0]:
+        if task in states[owner]["tasks"]:
+            legacy[owner].append((k, [task, *times, -1]))
+    for owner, st in states.items():
+        for frame in st["frames"].values():
+            frame[5] = "stored"
+        last = max(st["frames"], default=0)
+        for place, (_, frame) in enumerate(sorted(legacy[owner], key=lambda x: x[0]), 1):
+            st["frames"][last + place] = frame
+        st["last_frame"], st["last_task"] = max(st["frames"], default=0), max(st["tasks"], default=0)
+        for command in logs.get(owner, []):
+            apply_command(st, command)
+    book_entries(states, tables_dir)
+    sums = defaultdict(lambda: [0] * 4)
+    for owner, st in states.items():
+        names = dict(st["projects"])
+        for task, start, _, end, offset, opened in st["frames"].values():
+            if end is not None:
+                project, name, _ = st["tasks"][task]
+                month = None if offset is None else (end + dt.timedelta(minutes=offset)).date().replace(day=1)
+                source = {"stored": 0, -1: 1, "manual": 3}.get(opened, 2)
+                sums[owner, project, names[project], name, month][source] += int(end.timestamp() // 1) - int(start.timestamp() // 1)
+    return [(*key, *parts, sum(parts)) for key, parts in sums.items()]
