@@ -1,10 +1,11 @@
 """Period reports over the clean ledger: totals, logs, monthly reports, daily
 breakdowns, activity timelines and the timer status.
 
-Each report aggregates frames first (partial aggregation happens map-side, so
-an owner with a huge share of frames costs no more than its rows) and only
-then joins the small task and project name tables.  Period filters reach the
-Parquet scan through a necessary condition on the stored instants.
+Each report adds up frames by task where they lie and only then joins the sums
+with the task and project names, which also drops what belongs to no task; a task
+with a huge share of all frames therefore costs no more than its rows.  Period
+filters reach the Parquet scan through a necessary condition on the stored
+instants.
 
 Local times are ``instant + offset`` as wall-clock values; ``log``, ``report``
 and ``timeline`` assign a frame to local dates while ``daily`` uses the UTC date
@@ -24,7 +25,7 @@ from hourglass.functions.timecols import local_range_prefilter, seconds_between,
 from hourglass.operators.views import as_date, as_instant, day_spine, index_frames, task_names
 from hourglass.operators.scan import ordinal
 from hourglass.session import cut
-from hourglass.sources.ledger import OWNER, Ledger, clean, owners_with_projects
+from hourglass.sources.ledger import OWNER, Ledger, counted_once, owners_with_projects
 
 REPORT_COLUMNS = ["owner_id", "project_id", "project", "task_id", "task", "monthly", "start", "end", "total_s"]
 LOG_COLUMNS = ["owner_id", "project_id", "project", "task_id", "task", "first_start", "last_end",
@@ -35,7 +36,7 @@ LOG_COLUMNS = ["owner_id", "project_id", "project", "task_id", "task", "first_st
 
 def task_totals(ledger: Ledger, as_of: dt.datetime | str) -> DataFrame:
     """Lifetime seconds per task; a running frame counts up to ``as_of``; 0 without frames."""
-    led = clean(ledger)
+    led = counted_once(ledger)
     now = F.lit(as_instant(as_of))
     sums = led.frames.groupBy(OWNER, "task_id").agg(
         F.sum(seconds_between(F.col("start_ts"), F.coalesce(F.col("end_ts"), now))).alias("total_s"))
@@ -52,7 +53,7 @@ def format_hours(ledger: Ledger, as_of: dt.datetime | str) -> DataFrame:
 
 
 def frame_counts(ledger: Ledger) -> DataFrame:
-    led = clean(ledger)
+    led = counted_once(ledger)
     counts = led.frames.groupBy(OWNER, "task_id").agg(F.count(F.lit(1)).alias("n_frames"))
     return (
         led.tasks.join(counts, [OWNER, "task_id"], "left")
@@ -62,20 +63,16 @@ def frame_counts(ledger: Ledger) -> DataFrame:
 
 def timer_status(ledger: Ledger, as_of: dt.datetime | str) -> DataFrame:
     """Per owner with a project: the running timer (lowest running frame id) or NULLs."""
-    led = clean(ledger)
+    led = counted_once(ledger)
     now = F.lit(as_instant(as_of))
     running = (
-        led.frames.filter(F.col("end_ts").isNull())
+        led.frames.filter(F.col("end_ts").isNull()).join(led.tasks.select(OWNER, "task_id"), [OWNER, "task_id"], "left_semi")
         .groupBy(OWNER)
         .agg(F.min_by(F.struct("task_id", "start_ts", "start_offset_min"), F.col("frame_id")).alias("r"))
         .select(OWNER, "r.task_id", "r.start_ts", "r.start_offset_min")
     )
-    running_tasks = running.select(OWNER, "task_id")
-    totals = (
-        led.frames.join(running_tasks, [OWNER, "task_id"], "left_semi")
-        .groupBy(OWNER, "task_id")
-        .agg(F.sum(seconds_between(F.col("start_ts"), F.coalesce(F.col("end_ts"), now))).alias("total_s"))
-    )
+    totals = led.frames.groupBy(OWNER, "task_id").agg(
+        F.sum(seconds_between(F.col("start_ts"), F.coalesce(F.col("end_ts"), now))).alias("total_s"))
     detail = (
         running.join(task_names(led), [OWNER, "task_id"])
         .join(totals, [OWNER, "task_id"], "left")
@@ -96,7 +93,7 @@ def timer_status(ledger: Ledger, as_of: dt.datetime | str) -> DataFrame:
 
 def _period_frames(ledger: Ledger, start, end) -> tuple[Ledger, DataFrame]:
     pre = local_range_prefilter("end_ts", "end_offset_min", start, end)
-    led = clean(ledger, pre & F.col("end_ts").isNotNull())
+    led = counted_once(ledger, pre & F.col("end_ts").isNotNull())
     frames = with_time_columns(led.frames)
     cond = F.lit(True)
     if start is not None:
@@ -131,15 +128,15 @@ def period_log_frames(ledger: Ledger, start: dt.date | str, end: dt.date | str)
 
     ``frame_index`` numbers all the task's frames, so the listing shows gaps.
     """
-    led = clean(ledger)
+    led = counted_once(ledger)
     lo = F.lit(as_instant(dt.datetime.combine(as_date(start), dt.time())))
     hi = F.lit(as_instant(dt.datetime.combine(as_date(end), dt.time())))
     _, in_period = _period_frames(led, start, end)
-    tasks = in_period.select(OWNER, "task_id").distinct()
-    frames = index_frames(led.frames.join(tasks, [OWNER, "task_id"], "left_semi"))
+    tasks = in_period.select(OWNER, "task_id").distinct().join(led.tasks.select(OWNER, "task_id"), [OWNER, "task_id"], "left_semi")
     inside = (F.col("start_ts") >= lo) & (F.col("end_ts").isNull() | (F.col("end_ts") <= hi))
+    frames = index_frames(led.frames).filter(inside).join(tasks, [OWNER, "task_id"], "left_semi")
     return (
-        with_time_columns(frames.filter(inside))
+        with_time_columns(frames)
         .select(OWNER, "task_id", "frame_id", "frame_index", "start_local", "end_local", "dur_s")
     )
 
@@ -219,14 +216,21 @@ def monthly_reports(ledger: Ledger, first_month: dt.date | str, last_month: dt.d
     before = dt.date(lo_first.year - (lo_first.month == 1), (lo_first.month - 2) % 12 + 1, 1)
     after_last = dt.date(months[-1].year + months[-1].month // 12, months[-1].month % 12 + 1, 1)
 
-    led = clean(ledger)
+    led = counted_once(ledger)
     tasks = task_names(led)
     if all_monthly:
         tasks = tasks.withColumn("monthly", F.lit(True))
-    frames = with_time_columns(led.frames).join(tasks.select(OWNER, "task_id", "monthly"), [OWNER, "task_id"])
+    # What a frame adds to depends on its months alone, so frames are first added up by them.
+    frames = (
+        with_time_columns(led.frames)
+        .groupBy(OWNER, "task_id", _trunc_month("end_local").alias("ends_in"), _trunc_month("end_local", True).alias("lasts_into"),
+                 _trunc_month("start_local", True).alias("starts_after"))
+        .agg(F.min("start_local").alias("start_local"), F.max("end_local").alias("end_local"), F.sum("dur_s").alias("dur_s"))
+        .join(tasks.select(OWNER, "task_id", "monthly"), [OWNER, "task_id"])
+    )
 
-    # One pass over the frames: every frame adds to its task's lifetime row (the
-    # sentinel bucket) and, for monthly tasks, to the month buckets below:
+    # Every such sum adds to its task's lifetime row (the sentinel bucket) and,
+    # for monthly tasks, to the month buckets below:
     #   end_local > lo_k  <=>  k <= month(end_local - 1us)   (suffix minimum of starts)
     #   end_local < hi_k  <=>  month(end_local) <= k         (prefix maximum of ends)
     #   start_local > lo_k and end_local < hi_k
@@ -237,15 +241,15 @@ def monthly_reports(ledger: Ledger, first_month: dt.date | str, last_month: dt.d
     def part(bucket, s=no_ts, e=no_ts, d=no_long, life=False):
         return F.struct(bucket.alias("bucket"), s.alias("s"), e.alias("e"), d.alias("d"), F.lit(life).alias("life"))
 
-    k_lo = F.greatest(_trunc_month("end_local"), F.lit(first))
-    k_hi = F.least(_trunc_month("start_local", True), F.lit(last))
+    k_lo = F.greatest(F.col("ends_in"), F.lit(first))
+    k_hi = F.least(F.col("starts_after"), F.lit(last))
     month_parts = F.concat(
-        F.array(part(F.least(_trunc_month("end_local", True), F.lit(after_last)), s=F.col("start_local")),
-                part(F.greatest(_trunc_month("end_local"), F.lit(before)), e=F.col("end_local"))),
+        F.array(part(F.least(F.col("lasts_into"), F.lit(after_last)), s=F.col("start_local")),
+                part(F.greatest(F.col("ends_in"), F.lit(before)), e=F.col("end_local"))),
         F.transform(F.when(k_lo <= k_hi, F.sequence(k_lo, k_hi, F.expr("INTERVAL 1 MONTH")))
                     .otherwise(F.array().cast("array<date>")),
                     lambda k: part(k, d=F.col("dur_s"))))
-    known_end = F.col("end_local").isNotNull() & F.col("start_local").isNotNull()
+    known_end = F.col("ends_in").isNotNull() & F.col("starts_after").isNotNull()
     parts = F.concat(
         F.array(part(lifetime_bucket, F.col("start_local"), F.col("end_local"), F.col("dur_s"), life=True)),
         F.when(F.col("monthly") & known_end, month_parts).otherwise(F.array().cast(
@@ -337,7 +341,7 @@ def daily_breakdown(ledger: Ledger, start: dt.date | str, end: dt.date | str) ->
     lo, hi = as_date(start), as_date(end)
     lo_ts = as_instant(dt.datetime.combine(lo, dt.time()))
     hi_ts = as_instant(dt.datetime.combine(hi + dt.timedelta(days=1), dt.time()))
-    led = clean(ledger, (F.col("end_ts") >= F.lit(lo_ts)) & (F.col("end_ts") < F.lit(hi_ts)))
+    led = counted_once(ledger, (F.col("end_ts") >= F.lit(lo_ts)) & (F.col("end_ts") < F.lit(hi_ts)))
     per_task = (
         led.frames.withColumn("day", F.to_date("end_ts"))
         .groupBy(OWNER, "day", "task_id")
@@ -359,7 +363,7 @@ def _active_day_sets(ledger: Ledger, start, end) -> tuple[Ledger, DataFrame]:
     """Per task active at least once in range: the set of its active days (bounded by the range)."""
     lo, hi = as_date(start), as_date(end)
     pre = local_range_prefilter("end_ts", "end_offset_min", lo, hi + dt.timedelta(days=1))
-    led = clean(ledger, pre & F.col("end_ts").isNotNull())
+    led = counted_once(ledger, pre & F.col("end_ts").isNotNull())
     frames = with_time_columns(led.frames)
     same_day = (F.col("start_date") == F.col("end_date")) & F.col("end_date").between(F.lit(lo), F.lit(hi))
     sets = frames.filter(same_day).groupBy(OWNER, "task_id").agg(F.collect_set("end_date").alias("active"))

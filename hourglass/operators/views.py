@@ -9,6 +9,7 @@ is already clean passes through unchanged.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from hourglass.functions.names import contains_pattern
 from hourglass.functions.timecols import local_range_prefilter, seconds_between, with_time_columns
 from hourglass.operators.scan import ordinal
-from hourglass.sources.ledger import OWNER, Ledger, clean, owners_with_projects
+from hourglass.sources.ledger import OWNER, Ledger, clean, counted_once, owners_with_projects
 
 FRAME_COLUMNS = ["owner_id", "frame_id", "task_id", "start_ts", "start_offset_min", "end_ts", "end_offset_min"]
 
@@ -108,7 +109,9 @@ def frames_by_day(ledger: Ledger, start: dt.date | str, end: dt.date | str) -> D
 
 def activity_days(ledger: Ledger, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Distinct (owner, task, day) with a closed frame lying within that local day."""
-    return frames_by_day(ledger, start, end).select(OWNER, "task_id", "day").distinct()
+    once = counted_once(ledger)
+    days = frames_by_day(replace(once, is_clean=True), start, end).select(OWNER, "task_id", "day").distinct()
+    return days.join(once.tasks.select(OWNER, "task_id"), [OWNER, "task_id"], "left_semi")
 
 
 def filter_by_name(ledger: Ledger, project: str | None, task: str | None) -> DataFrame:
@@ -153,8 +156,9 @@ def index_frames(frames: DataFrame, out: str = "frame_index") -> DataFrame:
 
 
 def indexed_frames(ledger: Ledger) -> DataFrame:
-    frames = clean(ledger).frames
-    return index_frames(frames).select(OWNER, "frame_id", "task_id", "frame_index")
+    once = counted_once(ledger)
+    numbered = index_frames(once.frames).select(OWNER, "frame_id", "task_id", "frame_index")
+    return numbered.join(once.tasks.select(OWNER, "task_id"), [OWNER, "task_id"], "left_semi")
 
 
 def orphan_tasks(ledger: Ledger) -> DataFrame:
@@ -221,16 +225,3 @@ def validate_ledger(ledger: Ledger) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
-
-
-def owners(ledger: Ledger) -> DataFrame:
-    return owners_with_projects(ledger.projects)
-
-
-def between_dates(col: Column, start: dt.date | str | None, end: dt.date | str | None) -> Column:
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (col >= F.lit(as_date(start)))
-    if end is not None:
-        cond = cond & (col < F.lit(as_date(end)))
-    return cond

@@ -92,6 +92,19 @@ def clean(ledger: Ledger, frame_filter: Column | None = None) -> Ledger:
     return Ledger(ledger.projects, tasks, clean_frames(frames, tasks), is_clean=True)
 
 
+def counted_once(ledger: Ledger, frame_filter: Column | None = None) -> Ledger:
+    """Clean projects and tasks, and every frame once, orphans among them.
+
+    Reports that add frames up by task start from this and join the sums to the clean tasks, which drops those of
+    orphans. A task with a huge share of all frames is then summed where its frames lie; in ``clean`` they would
+    first have to meet in one place.
+    """
+    if ledger.is_clean:
+        return clean(ledger, frame_filter)
+    frames = ledger.frames if frame_filter is None else ledger.frames.filter(frame_filter)
+    return Ledger(ledger.projects, valid_tasks(ledger.projects, ledger.tasks), frames.distinct())
+
+
 def load_clean(spark: SparkSession, tables_dir: str, frame_filter: Column | None = None) -> Ledger:
     return clean(read_ledger(spark, tables_dir), frame_filter)
 

@@ -1,6 +1,8 @@
 """Physical plans: filters reach the scan, work stays in the JVM, nothing is
 funnelled through one partition and no join compares all pairs."""
 
+import re
+
 import pytest
 
 from hourglass.plans import standard
@@ -43,3 +45,36 @@ def test_log_reads_only_needed_columns(spark):
     for line in project_scans:
         fields = line.split("ReadSchema: struct<")[1].rstrip(">").split(",")
         assert set(fields) <= allowed
+
+
+def _sent_by_task(plan: str) -> list[str]:
+    """What is exchanged by owner and task: for each such exchange over frames, the operator that feeds it."""
+    lines = [(len(re.match("[ :]*", line).group()) // 3, line) for line in plan.splitlines()]
+    feeding = []
+    for k, (depth, line) in enumerate(lines):
+        if re.search(r"Exchange hashpartitioning\(owner_id#\d+L, task_id#\d+L, \d+\)", line):
+            below = []
+            for deeper, other in lines[k + 1:]:
+                if deeper <= depth:
+                    break
+                below.append(other)
+            if any("FileScan" in x and "frames.parquet" in x for x in below):
+                feeding.append(next(x for x in below if not re.search(r"(Project|Filter|Sort) ", x)))
+    return feeding
+
+
+@pytest.mark.parametrize("name", ["task_totals", "frame_counts", "period_log", "monthly_report", "report_history", "daily_breakdown",
+                                  "activity_days", "activity_timeline", "timeline_matrix"])
+def test_frames_are_added_up_before_tasks_meet(spark, name):
+    """A hot task's frames must not be sent to one place; only sums, or distinct days, may."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        df = getattr(standard, name)(spark, data_dir("sf0.001"))
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        plan = _plan(df.select("*"))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert all("Aggregate(" in x and "frame_id" not in x for x in _sent_by_task(plan)), plan
