@@ -10,16 +10,17 @@ import duckdb
 from tests.brute import clean_state
 
 
-def _requests(tables_dir: str, kind: str):
+def _requests(tables_dir: str, kind: str | None):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     return con.execute(
         f"SELECT owner_id, seq, kind, project, task, to_project, to_task, frame_index, monthly, "
-        f"start_delta_s, end_delta_s FROM '{tables_dir}/edit_requests.parquet' WHERE kind = '{kind}' "
+        f"start_delta_s, end_delta_s FROM '{tables_dir}/edit_requests.parquet' {f"WHERE kind = '{kind}'" if kind else ''} "
         f"ORDER BY owner_id, seq").fetchall()
 
 
-def outcomes(tables_dir: str, kind: str) -> list[tuple]:
+def outcomes(tables_dir: str, kind: str | None = None) -> list[tuple]:
+    """Outcome rows of one kind on its own, or of all kinds together, request by request."""
     projects, tasks, frames, _ = clean_state(tables_dir)
     pid = {}
     for o, p, n in projects:
@@ -44,8 +45,10 @@ def outcomes(tables_dir: str, kind: str) -> list[tuple]:
     for o, t, p, *_ in tasks:
         tasks_of_p[(o, p)].append(t)
 
+    project_of = {(o, t): p for o, t, p, *_ in tasks}
+    task_of = {(f[0], f[1]): f[2] for f in frames}
     rows = []
-    claimed = defaultdict(set)
+    claimed, touched = defaultdict(set), defaultdict(set)
     new_ids = defaultdict(int)
     created = {}
     for (o, seq, k, project, task, to_project, to_task, index, monthly, sd, ed) in _requests(tables_dir, kind):
@@ -82,6 +85,8 @@ def outcomes(tables_dir: str, kind: str) -> list[tuple]:
                    "project_missing" if dp is None else "task_missing" if dt_ is None else
                    "conflict" if st == dt_ else None)
             claims = [("t", st), ("t", dt_)]
+        elif k not in ("edit_frame", "remove_frame", "move_frame"):
+            out = "invalid"
         else:
             if k == "move_frame" and (sp is None or dp is None):
                 out = "project_missing"
@@ -95,9 +100,23 @@ def outcomes(tables_dir: str, kind: str) -> list[tuple]:
                 out = "invalid"
             claims = [("f", frame[1] if frame else None)]
         if out is None:
-            if any(c in claimed[o] for c in claims):
+            claims = [(k, *c) for c in claims]
+            f = frame[1] if frame and k.endswith("_frame") else None
+            named = {("p", sp), ("p", dp), ("t", st), ("t", dt_), ("f", f)}
+            if k == "remove_project":
+                named |= {x for x in touched[o] if (x[0] == "new task in" and x[1] == sp) or (x[0] == "t" and project_of[o, x[1]] == sp)
+                          or (x[0] == "f" and project_of[o, task_of[o, x[1]]] == sp)}
+            if k in ("remove_task", "merge_task"):
+                named |= {x for x in touched[o] if x[0] == "f" and task_of[o, x[1]] == st}
+            named = {x for x in named if x[1] is not None}
+            if any(c in claimed[o] for c in claims) or (kind is None and named & touched[o]):
                 out = "conflict"
-            claimed[o].update(claims)
+            else:
+                claimed[o].update(claims)
+                changed = {"rename_project": {("p", sp)}, "remove_project": {("p", sp)}, "add_project": set(),
+                           "merge_task": {("t", st), ("t", dt_)}, "edit_frame": {("f", f)}, "remove_frame": {("f", f)},
+                           "move_frame": {("f", f), ("t", dt_) if dt_ is not None else ("new task in", dp)}}
+                touched[o] |= changed.get(k, {("t", st)})
         ok = out is None
         if ok:
             if k == "add_project":
