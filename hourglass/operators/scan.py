@@ -27,14 +27,17 @@ def _bucket(order_col: str, chunk: int) -> Column:
 
 
 def ordinal(df: DataFrame, keys: Sequence[str], order_col: str, out: str,
-            chunk: int = CHUNK, bucket: Column | None = None) -> DataFrame:
+            chunk: int = CHUNK, bucket: Column | None = None, whole: bool = False) -> DataFrame:
     """Adds ``out``: zero-based position of each row among its key's rows by ``order_col``.
 
     ``order_col`` must be an integer column whose values are distinct within a
     key.  Rows are chunked by ``order_col`` value ranges of ``chunk``, or by
     ``bucket`` when given (an expression that never decreases along ``order_col``).
+    ``whole`` says that every key's rows fit one task; they are then scanned in one piece.
     """
     keys = list(keys)
+    if whole:
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(order_col)) - 1)
     with_bucket = df.withColumn(_BUCKET, bucket if bucket is not None else _bucket(order_col, chunk))
     chunk_keys = keys + [_BUCKET]
     before = (
@@ -58,7 +61,7 @@ def running(df: DataFrame, keys: Sequence[str], order_col: str,
             sums: dict[str, Column] | None = None,
             lasts: dict[str, Column] | None = None,
             inclusive: bool = False, chunk: int = CHUNK,
-            bucket: Column | None = None) -> DataFrame:
+            bucket: Column | None = None, whole: bool = False) -> DataFrame:
     """Adds prefix aggregates over each key's rows ordered by ``order_col``.
 
     ``sums`` maps an output name to an expression summed over the preceding
@@ -68,11 +71,17 @@ def running(df: DataFrame, keys: Sequence[str], order_col: str,
 
     Rows are chunked by ``order_col`` value ranges of ``chunk``, or by ``bucket``
     when given: any expression that never decreases along ``order_col`` within
-    a key (a day number for time-ordered logs, for instance).
+    a key (a day number for time-ordered logs, for instance).  ``whole`` says that
+    every key's rows fit one task; they are then scanned in one piece.
     """
     keys = list(keys)
     sums = sums or {}
     lasts = lasts or {}
+    frame_end = Window.currentRow if inclusive else -1
+    if whole:
+        before = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
+        return df.select("*", *[F.coalesce(F.sum(expr).over(before), F.lit(0)).alias(n) for n, expr in sums.items()],
+                         *[F.last(expr, ignorenulls=True).over(before).alias(n) for n, expr in lasts.items()])
     staged = df.withColumn(_BUCKET, bucket if bucket is not None else _bucket(order_col, chunk))
     for name, expr in {**sums, **lasts}.items():
         staged = staged.withColumn(f"__v_{name}", expr)
@@ -89,7 +98,6 @@ def running(df: DataFrame, keys: Sequence[str], order_col: str,
         summary = summary.withColumn(f"__pl_{n}", F.last(f"__cl_{n}", ignorenulls=True).over(over_chunks))
     summary = summary.select(*chunk_keys, *[f"__ps_{n}" for n in sums], *[f"__pl_{n}" for n in lasts])
 
-    frame_end = Window.currentRow if inclusive else -1
     in_chunk = (Window.partitionBy(*chunk_keys).orderBy(order_col)
                 .rowsBetween(Window.unboundedPreceding, frame_end))
     for n in sums:
