@@ -2,10 +2,10 @@
 
 Each request names an owner, a report kind (log, report, daily, timeline),
 shorthand bounds resolved against its own ``as_of``, and optional name
-filters.  Rather than running one report per request, the frames are first
-aggregated once per (owner, task, day) and the requests are joined to those
-aggregates by owner and day, so the work grows with the data and the number
-of requests, not with their product.
+filters.  Rather than running one report per request, the frames of the owners
+that ask are added up once per task and day, and all requests are answered from
+these sums, which they meet by owner and day.  The work grows with the data and
+the number of requests, not with their product.
 
 Per request: ``status`` (``missing_from``, ``missing_month``, ``bad_from``,
 ``bad_to``, ``bad_month`` or ``ok``), the effective bounds, and for ``ok``
@@ -24,7 +24,7 @@ from hourglass.functions.periods import resolve_date, resolve_month
 from hourglass.functions.timecols import with_time_columns
 from hourglass.operators.views import task_names
 from hourglass.session import cut
-from hourglass.sources.ledger import OWNER, Ledger, clean
+from hourglass.sources.ledger import OWNER, Ledger, counted_once
 
 
 def resolved_requests(requests: DataFrame) -> DataFrame:
@@ -48,11 +48,30 @@ def resolved_requests(requests: DataFrame) -> DataFrame:
     return req.withColumn("status", status)
 
 
-def _log_answers(led: Ledger, req: DataFrame) -> DataFrame:
+def _day_sums(led: Ledger, req: DataFrame) -> DataFrame:
+    """Closed frames of the owners with ok requests, added up by task and by all that a report tells days apart by.
+
+    ``day`` is the local end day, ``utc_day`` the one in UTC; ``one_day`` says whether frames began on the local day
+    they ended; ``starts_after`` is the first of the last month whose start lies before theirs.
+    """
+    asking = req.filter(F.col("status") == "ok").select(OWNER).distinct()
+    frames = with_time_columns(led.frames.filter(F.col("end_ts").isNotNull()).join(asking, OWNER, "left_semi"))
+    before_start = F.timestamp_add("MICROSECOND", F.lit(-1), F.col("start_local"))
+    return cut(frames.groupBy(
+        OWNER, "task_id", F.col("end_date").alias("day"), F.col("end_date_utc").alias("utc_day"),
+        (F.col("start_date") == F.col("end_date")).alias("one_day"), _month_of(before_start).alias("starts_after"))
+        .agg(F.sum("dur_s").alias("s"), F.max("end_local").alias("end_local"))
+        .join(led.tasks.select(OWNER, "task_id"), [OWNER, "task_id"], "left_semi"))
+
+
+def _month_of(time: Column) -> Column:
+    return F.trunc(F.to_date(time), "MM")
+
+
+def _log_answers(led: Ledger, req: DataFrame, sums: DataFrame) -> DataFrame:
     logs = req.filter((F.col("status") == "ok") & (F.col("kind") == "log")).select(
         "request_id", OWNER, "from_date", "to_date", "project", "task")
-    frames = with_time_columns(led.frames.filter(F.col("end_ts").isNotNull()))
-    per_day = frames.groupBy(OWNER, "task_id", F.col("end_date").alias("day")).agg(F.sum("dur_s").alias("s"))
+    per_day = sums.groupBy(OWNER, "task_id", "day").agg(F.sum("s").alias("s"))
     in_range = (F.col("from_date").isNull() | (F.col("day") >= F.col("from_date"))) & (F.col("day") < F.col("to_date"))
     per_task = (logs.join(per_day, OWNER).filter(in_range)
                 .groupBy("request_id", OWNER, "task_id").agg(F.sum("s").alias("task_s"))
@@ -72,13 +91,11 @@ def _days(req: DataFrame) -> DataFrame:
                                      .otherwise(F.array().cast("array<date>"))).alias("day"))
 
 
-def _daily_answers(led: Ledger, req: DataFrame) -> DataFrame:
+def _daily_answers(led: Ledger, req: DataFrame, sums: DataFrame) -> DataFrame:
     daily = req.filter((F.col("status") == "ok") & (F.col("kind") == "daily")).select(
         "request_id", OWNER, "from_date", "to_date").join(
         led.projects.select(OWNER).distinct(), OWNER, "left_semi")  # owners without a project have no report
-    per_day = (led.frames.filter(F.col("end_ts").isNotNull())
-               .groupBy(OWNER, F.to_date("end_ts").alias("day"), "task_id")
-               .agg(F.sum(F.unix_seconds("end_ts") - F.unix_seconds("start_ts")).alias("s"))
+    per_day = (sums.groupBy(OWNER, F.col("utc_day").alias("day"), "task_id").agg(F.sum("s").alias("s"))
                .groupBy(OWNER, "day").agg(F.count(F.lit(1)).alias("n_tasks"), F.sum("s").alias("day_s")))
     days = _days(daily).join(per_day, [OWNER, "day"], "left")
     return days.groupBy("request_id").agg(
@@ -86,13 +103,11 @@ def _daily_answers(led: Ledger, req: DataFrame) -> DataFrame:
         F.coalesce(F.sum("day_s"), F.lit(0)).cast("long").alias("seconds"))
 
 
-def _active_cells(led: Ledger, req: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _active_cells(led: Ledger, req: DataFrame, sums: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(ok timeline requests, the active days in their ranges of the tasks that match their patterns)."""
     timeline = req.filter((F.col("status") == "ok") & (F.col("kind") == "timeline")).select(
         "request_id", OWNER, "from_date", "to_date", F.col("project").alias("p_pat"), F.col("task").alias("t_pat"))
-    frames = with_time_columns(led.frames.filter(F.col("end_ts").isNotNull()))
-    active = (frames.filter(F.col("start_date") == F.col("end_date"))
-              .select(OWNER, "task_id", F.col("end_date").alias("day")).distinct())
+    active = sums.filter("one_day").select(OWNER, "task_id", "day").distinct()
     cells = (_days(timeline).join(active, [OWNER, "day"])
              .join(task_names(led), [OWNER, "task_id"])
              .filter(contains_pattern(F.col("project"), F.col("p_pat"))
@@ -100,8 +115,8 @@ def _active_cells(led: Ledger, req: DataFrame) -> tuple[DataFrame, DataFrame]:
     return timeline, cells
 
 
-def _timeline_answers(led: Ledger, req: DataFrame) -> DataFrame:
-    timeline, cells = _active_cells(led, req)
+def _timeline_answers(led: Ledger, req: DataFrame, sums: DataFrame) -> DataFrame:
+    timeline, cells = _active_cells(led, req, sums)
     per_request = cells.groupBy("request_id").agg(
         F.countDistinct("task_id").alias("n_tasks"), F.count(F.lit(1)).alias("active_cells"))
     n_days = F.datediff("to_date", "from_date") + 1
@@ -116,7 +131,8 @@ def timelines(ledger: Ledger, requests: DataFrame) -> DataFrame:
 
     Labels are those of ``reports.activity_timeline`` for the request's own range and patterns.
     """
-    _, cells = _active_cells(clean(ledger), resolved_requests(requests))
+    led, req = counted_once(ledger), cut(resolved_requests(requests).filter("kind = 'timeline'"))
+    _, cells = _active_cells(led, req, _day_sums(led, req))
     cells = cut(cells.select("request_id", OWNER, "task_id", "project", "task", "from_date", "to_date", "day"))
     by_day = Window.partitionBy("request_id", "task_id").orderBy("day")
     after = F.coalesce(F.lag("day").over(by_day) == F.date_sub("day", 1), F.lit(False))
@@ -130,27 +146,21 @@ def timelines(ledger: Ledger, requests: DataFrame) -> DataFrame:
                     F.coalesce("active_label", rest).alias("label")))
 
 
-def _report_answers(led: Ledger, req: DataFrame) -> DataFrame:
+def _report_answers(led: Ledger, req: DataFrame, sums: DataFrame) -> DataFrame:
     """Only months in which a task has frames can have rows, so requests meet those and no others.
 
     A task counts in the month of its latest end; monthly tasks count with the frames strictly inside a month.
     """
     wanted = req.filter((F.col("status") == "ok") & (F.col("kind") == "report")).select(
         "request_id", OWNER, "month", F.coalesce(F.col("monthly"), F.lit(False)).alias("all_monthly"))
-    closed = led.frames.filter(F.col("end_ts").isNotNull()).join(wanted.select(OWNER).distinct(), OWNER, "left_semi")
-    frames = with_time_columns(closed)
-
-    def month_of(time: Column) -> Column:
-        return F.trunc(F.to_date(time), "MM")
-
-    latest = frames.groupBy(OWNER, "task_id").agg(F.max("end_local").alias("end"), F.sum("dur_s").alias("all_s"))
-    latest = latest.filter(F.col("end") > month_of(F.col("end")).cast("timestamp_ntz")).select(
-        OWNER, "task_id", month_of(F.col("end")).alias("month"), "all_s")
+    latest = sums.groupBy(OWNER, "task_id").agg(F.max("end_local").alias("end"), F.sum("s").alias("all_s"))
+    latest = latest.filter(F.col("end") > _month_of(F.col("end")).cast("timestamp_ntz")).select(
+        OWNER, "task_id", _month_of(F.col("end")).alias("month"), "all_s")
     # A frame whose end lies before its start is inside every month between them.
-    first, last = month_of(F.col("end_local")), month_of(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("start_local")))
-    inside = (frames.select(OWNER, "task_id", "dur_s", F.explode(
+    first, last = F.trunc("day", "MM"), F.col("starts_after")
+    inside = (sums.select(OWNER, "task_id", "s", F.explode(
         F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))).alias("month"))
-        .groupBy(OWNER, "task_id", "month").agg(F.sum("dur_s").alias("inside_s")))
+        .groupBy(OWNER, "task_id", "month").agg(F.sum("s").alias("inside_s")))
 
     as_monthly = F.col("all_monthly") | F.col("monthly")
     ends_here = F.col("all_s").isNotNull()
@@ -163,13 +173,14 @@ def _report_answers(led: Ledger, req: DataFrame) -> DataFrame:
 
 
 def answer(ledger: Ledger, requests: DataFrame) -> DataFrame:
-    led = clean(ledger)
-    req = resolved_requests(requests)
+    led = counted_once(ledger)
+    req = cut(resolved_requests(requests))  # its long expressions are needed by every kind of report
+    sums = _day_sums(led, req)
     ok = F.col("status") == "ok"
-    answers = (_log_answers(led, req).withColumn("active_cells", F.lit(None).cast("long"))
-               .unionByName(_daily_answers(led, req).withColumn("active_cells", F.lit(None).cast("long")))
-               .unionByName(_timeline_answers(led, req).withColumn("seconds", F.lit(None).cast("long")))
-               .unionByName(_report_answers(led, req).withColumn("active_cells", F.lit(None).cast("long"))))
+    answers = (_log_answers(led, req, sums).withColumn("active_cells", F.lit(None).cast("long"))
+               .unionByName(_daily_answers(led, req, sums).withColumn("active_cells", F.lit(None).cast("long")))
+               .unionByName(_timeline_answers(led, req, sums).withColumn("seconds", F.lit(None).cast("long")))
+               .unionByName(_report_answers(led, req, sums).withColumn("active_cells", F.lit(None).cast("long"))))
     out = req.join(answers, "request_id", "left")
     zero = F.lit(0).cast("long")
     return out.select(
