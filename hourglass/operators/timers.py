@@ -44,6 +44,19 @@ def _running_summary(frames: DataFrame) -> DataFrame:
                     F.col("r.start_ts").alias("run_start")))
 
 
+def _finished(frames: DataFrame) -> DataFrame:
+    return frames.filter(F.col("end_ts").isNotNull())
+
+
+def _closed_at(frames: DataFrame, closing: DataFrame) -> DataFrame:
+    """``frames`` with the running ones of the owners in ``closing`` ended; only running frames meet the commands."""
+    running = frames.filter(F.col("end_ts").isNull()).join(closing, OWNER, "left").select(
+        OWNER, "frame_id", "task_id", "start_ts", "start_offset_min",
+        F.col("close_ts").alias("end_ts"),
+        F.when(F.col("close_ts").isNull(), F.col("end_offset_min")).otherwise(F.col("close_off")).alias("end_offset_min"))
+    return _finished(frames).unionByName(running)
+
+
 def _max_ids(ledger: Ledger) -> tuple[DataFrame, DataFrame]:
     max_f = ledger.frames.groupBy(OWNER).agg(F.max("frame_id").alias("max_fid"))
     max_t = ledger.tasks.groupBy(OWNER).agg(F.max("task_id").alias("max_tid"))
@@ -80,12 +93,7 @@ def start_timers(ledger: Ledger, commands: DataFrame) -> tuple[Ledger, DataFrame
     ok = decided.filter("ok")
     closing = ok.select(OWNER, F.col("ts").alias("close_ts"), F.col("offset_min").alias("close_off"))
     frames = (
-        led.frames.join(closing, OWNER, "left")
-        .select(OWNER, "frame_id", "task_id", "start_ts", "start_offset_min",
-                F.when(F.col("end_ts").isNull() & F.col("close_ts").isNotNull(), F.col("close_ts"))
-                .otherwise(F.col("end_ts")).alias("end_ts"),
-                F.when(F.col("end_ts").isNull() & F.col("close_ts").isNotNull(), F.col("close_off"))
-                .otherwise(F.col("end_offset_min")).alias("end_offset_min"))
+        _closed_at(led.frames, closing)
         .unionByName(ok.select(OWNER, F.col("new_frame_id").alias("frame_id"), F.col("use_task_id").alias("task_id"),
                                F.timestamp_add("SECOND", F.col("delta_s"), F.col("ts")).alias("start_ts"),
                                F.col("offset_min").alias("start_offset_min"),
@@ -107,14 +115,7 @@ def stop_timers(ledger: Ledger, commands: DataFrame) -> tuple[Ledger, DataFrame]
     cmd = cmd.withColumn("ok", F.col("run_frame").isNotNull())
     closing = cmd.filter("ok").select(OWNER, F.timestamp_add("SECOND", F.col("delta_s"), F.col("ts")).alias("close_ts"),
                                       F.col("offset_min").alias("close_off"))
-    frames = (
-        led.frames.join(closing, OWNER, "left")
-        .select(OWNER, "frame_id", "task_id", "start_ts", "start_offset_min",
-                F.when(F.col("end_ts").isNull() & F.col("close_ts").isNotNull(), F.col("close_ts"))
-                .otherwise(F.col("end_ts")).alias("end_ts"),
-                F.when(F.col("end_ts").isNull() & F.col("close_ts").isNotNull(), F.col("close_off"))
-                .otherwise(F.col("end_offset_min")).alias("end_offset_min"))
-    )
+    frames = _closed_at(led.frames, closing)
     stopped_tasks = cmd.filter("ok").select(OWNER, F.col("run_task").alias("task_id"))
     totals = (frames.join(stopped_tasks, [OWNER, "task_id"], "left_semi")
               .groupBy(OWNER, "task_id")
@@ -134,8 +135,8 @@ def cancel_timers(ledger: Ledger, commands: DataFrame) -> tuple[Ledger, DataFram
     cmd = first_command(commands, "cancel").join(_running_summary(led.frames), OWNER, "left")
     cmd = cmd.withColumn("ok", F.col("run_frame").isNotNull())
     cancelling = cmd.filter("ok").select(OWNER)
-    frames = led.frames.join(cancelling.withColumn("cancel", F.lit(True)), OWNER, "left").filter(
-        ~(F.col("end_ts").isNull() & F.coalesce(F.col("cancel"), F.lit(False)))).drop("cancel")
+    others = led.frames.filter(F.col("end_ts").isNull()).join(cancelling, OWNER, "left_anti")
+    frames = _finished(led.frames).unionByName(others)
     owner_tasks = led.tasks.join(cancelling, OWNER, "left_semi")
     pruned = owner_tasks.join(frames.select(OWNER, "task_id").distinct(), [OWNER, "task_id"], "left_anti")
     tasks = led.tasks.join(pruned.select(OWNER, "task_id"), [OWNER, "task_id"], "left_anti")
@@ -153,10 +154,9 @@ def shift_timers(ledger: Ledger, commands: DataFrame) -> tuple[Ledger, DataFrame
     cmd = cmd.withColumn("ok", F.col("run_frame").isNotNull()).withColumn(
         "new_start", F.timestamp_add("SECOND", F.col("delta_s"), F.col("run_start")))
     moving = cmd.filter("ok").select(OWNER, "new_start")
-    frames = (led.frames.join(moving, OWNER, "left")
-              .withColumn("start_ts", F.when(F.col("end_ts").isNull() & F.col("new_start").isNotNull(),
-                                             F.col("new_start")).otherwise(F.col("start_ts")))
-              .drop("new_start"))
+    moved = (led.frames.filter(F.col("end_ts").isNull()).join(moving, OWNER, "left")
+             .withColumn("start_ts", F.coalesce("new_start", "start_ts")).drop("new_start"))
+    frames = _finished(led.frames).unionByName(moved)
     out = cmd.select(OWNER, "seq", F.when(F.col("ok"), "ok").otherwise("not_running").alias("outcome"),
                      F.when(F.col("ok"), F.col("run_frame")).alias("frame_id"),
                      F.when(F.col("ok"), seconds_between(F.col("run_start"), F.col("ts"))).alias("elapsed_before_s"),

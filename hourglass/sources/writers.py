@@ -32,8 +32,8 @@ def write_ledger(ledger: Ledger, path: str, partition_frames: bool = False) -> s
     frames = ledger.frames.select(*S.FRAMES.fieldNames())
     writer = frames
     if partition_frames:
-        # Group each month's rows into few files per partition folder.
-        writer = with_end_month(frames).repartition(END_MONTH, OWNER)
+        # In ranges of months each task writes few folders, and a full month is shared by several tasks.
+        writer = with_end_month(frames).repartitionByRange(END_MONTH, OWNER, "frame_id")
         writer.write.mode("errorifexists").partitionBy(END_MONTH).parquet(os.path.join(path, "frames"))
     else:
         writer.write.mode("errorifexists").parquet(os.path.join(path, "frames"))

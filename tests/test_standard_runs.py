@@ -14,3 +14,10 @@ def test_matches_reference_sql(spark, name, scale):
     df = getattr(standard, name)(spark, tables)
     expected = duck_rows(duck(tables), standard_sql.STANDARD_SQL[name], df.columns)
     assert_same(spark_rows(df), expected)
+
+
+def test_a_partitioned_ledger_has_few_files(spark, tmp_path):
+    """A task writes whole ranges of months, not a file for every month of the ledger."""
+    written = standard.write_ledger_partitioned(spark, data_dir("odd"), out=str(tmp_path / "out"))
+    months = written.select("end_month").distinct().count()
+    assert len(written.inputFiles()) <= months + int(spark.conf.get("spark.sql.shuffle.partitions"))
