@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass import session
-from hourglass.operators import period_requests, reports, views
+from hourglass.operators import overlaps, period_requests, reports, views
 from hourglass.sources import ledger as L
 from hourglass.sources import writers
 
@@ -205,6 +205,11 @@ def prune_empty_tasks(spark: SparkSession, tables_dir: str, out: str | None = No
     return empty
 
 
+def double_booked_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds per owner, UTC day and task that are booked more than once."""
+    return overlaps.double_booked_time(_ledger(spark, tables_dir))
+
+
 def answer_period_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers every row of ``period_requests`` for its owner (see ``operators.period_requests``)."""
     return period_requests.answer(_ledger(spark, tables_dir), L.read_table(spark, tables_dir, "period_requests"))
