@@ -49,18 +49,20 @@ def resolved_requests(requests: DataFrame) -> DataFrame:
 
 
 def _day_sums(led: Ledger, req: DataFrame) -> DataFrame:
-    """Closed frames of the owners with ok requests, added up by task and by all that a report tells days apart by.
+    """Frames of the owners with ok requests, added up by task and by all that a report tells frames apart by.
 
-    ``day`` is the local end day, ``utc_day`` the one in UTC; ``one_day`` says whether frames began on the local day
-    they ended; ``starts_after`` is the first of the last month whose start lies before theirs.
+    ``day`` is the local end day, ``utc_day`` the one in UTC, both NULL for running frames; ``one_day`` says whether
+    frames began on the local day they ended, ``at_midnight`` whether they ended as it began; ``starts_after`` is the
+    first of the last month whose start lies before theirs.
     """
     asking = req.filter(F.col("status") == "ok").select(OWNER).distinct()
-    frames = with_time_columns(led.frames.filter(F.col("end_ts").isNotNull()).join(asking, OWNER, "left_semi"))
+    frames = with_time_columns(led.frames.join(asking, OWNER, "left_semi"))
     before_start = F.timestamp_add("MICROSECOND", F.lit(-1), F.col("start_local"))
     return cut(frames.groupBy(
         OWNER, "task_id", F.col("end_date").alias("day"), F.col("end_date_utc").alias("utc_day"),
-        (F.col("start_date") == F.col("end_date")).alias("one_day"), _month_of(before_start).alias("starts_after"))
-        .agg(F.sum("dur_s").alias("s"), F.max("end_local").alias("end_local"))
+        (F.col("start_date") == F.col("end_date")).alias("one_day"),
+        (F.col("end_local") == F.col("end_date").cast("timestamp_ntz")).alias("at_midnight"), _month_of(before_start).alias("starts_after"))
+        .agg(F.sum("dur_s").alias("s"), F.min("start_local").alias("start_local"), F.max("end_local").alias("end_local"))
         .join(led.tasks.select(OWNER, "task_id"), [OWNER, "task_id"], "left_semi"))
 
 
@@ -132,7 +134,11 @@ def timelines(ledger: Ledger, requests: DataFrame) -> DataFrame:
     Labels are those of ``reports.activity_timeline`` for the request's own range and patterns.
     """
     led, req = counted_once(ledger), cut(resolved_requests(requests).filter("kind = 'timeline'"))
-    _, cells = _active_cells(led, req, _day_sums(led, req))
+    return _timeline_rows(led, req, _day_sums(led, req))
+
+
+def _timeline_rows(led: Ledger, req: DataFrame, sums: DataFrame) -> DataFrame:
+    _, cells = _active_cells(led, req, sums)
     cells = cut(cells.select("request_id", OWNER, "task_id", "project", "task", "from_date", "to_date", "day"))
     by_day = Window.partitionBy("request_id", "task_id").orderBy("day")
     after = F.coalesce(F.lag("day").over(by_day) == F.date_sub("day", 1), F.lit(False))
@@ -172,6 +178,74 @@ def _report_answers(led: Ledger, req: DataFrame, sums: DataFrame) -> DataFrame:
     return rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(total).cast("long").alias("seconds"))
 
 
+def _log_rows(led: Ledger, req: DataFrame, sums: DataFrame) -> DataFrame:
+    wanted = req.filter("status = 'ok' AND kind = 'log'").select(
+        "request_id", OWNER, "from_date", "to_date", F.col("project").alias("p_pat"), F.col("task").alias("t_pat"))
+    in_range = (F.col("from_date").isNull() | (F.col("day") >= F.col("from_date"))) & (F.col("day") < F.col("to_date"))
+    per_task = (wanted.join(sums, OWNER).filter(in_range).groupBy("request_id", OWNER, "task_id", "p_pat", "t_pat")
+                .agg(F.min("start_local").alias("start"), F.max("end_local").alias("end"), F.sum("s").alias("seconds")))
+    return (per_task.join(task_names(led), [OWNER, "task_id"])
+            .filter(contains_pattern(F.col("project"), F.col("p_pat")) & contains_pattern(F.col("task"), F.col("t_pat"))))
+
+
+def _report_rows(led: Ledger, req: DataFrame, sums: DataFrame) -> DataFrame:
+    """A task's whole history in the month it ends in; for monthly tasks, what lies inside the month."""
+    wanted = req.filter("status = 'ok' AND kind = 'report'").select(
+        "request_id", OWNER, F.col("month").alias("lo"), F.coalesce("monthly", F.lit(False)).alias("all_monthly"))
+    at_first = F.coalesce(F.col("at_midnight") & (F.col("day") == F.trunc("day", "MM")), F.lit(False))
+    by_month = (sums.groupBy(OWNER, "task_id", F.trunc("day", "MM").alias("month"), at_first.alias("at_first"), "starts_after")
+                .agg(F.min("start_local").alias("start_local"), F.max("end_local").alias("end_local"), F.sum("s").alias("s")))
+    ends_after_lo = (F.col("month") > F.col("lo")) | ((F.col("month") == F.col("lo")) & ~F.col("at_first"))
+    ends_before_hi = F.col("month") <= F.col("lo")
+    inside = ends_before_hi & (F.col("starts_after") >= F.col("lo"))
+    per_task = wanted.join(by_month, OWNER).groupBy("request_id", OWNER, "task_id", "lo", "all_monthly").agg(
+        F.min("start_local").alias("all_start"), F.max("end_local").alias("all_end"), F.sum("s").alias("all_s"),
+        F.min(F.when(ends_after_lo, F.col("start_local"))).alias("month_start"),
+        F.max(F.when(ends_before_hi, F.col("end_local"))).alias("month_end"), F.sum(F.when(inside, F.col("s"))).alias("month_s"))
+    as_monthly = F.col("all_monthly") | F.col("monthly")
+    last_month = _month_of(F.col("all_end"))
+    ends_here = (last_month == F.col("lo")) & (F.col("all_end") > last_month.cast("timestamp_ntz"))
+
+    def shown(monthly: str, ever: str) -> Column:
+        return F.when(as_monthly, F.col(monthly)).otherwise(F.col(ever))
+
+    return (per_task.join(task_names(led), [OWNER, "task_id"]).filter(ends_here | (as_monthly & (F.col("month_s") > 0)))
+            .select("*", shown("month_start", "all_start").alias("start"), shown("month_end", "all_end").alias("end"),
+                    F.coalesce(shown("month_s", "all_s"), F.lit(0)).alias("seconds")))
+
+
+def _daily_rows(led: Ledger, req: DataFrame, sums: DataFrame) -> DataFrame:
+    wanted = req.filter("status = 'ok' AND kind = 'daily'").select("request_id", OWNER, "from_date", "to_date").join(
+        led.projects.select(OWNER).distinct(), OWNER, "left_semi")
+    per_task = (sums.groupBy(OWNER, F.col("utc_day").alias("day"), "task_id").agg(F.sum("s").alias("s"))
+                .join(task_names(led), [OWNER, "task_id"]))
+    return _days(wanted).join(per_task, [OWNER, "day"], "left").withColumn("seconds", F.coalesce("s", F.lit(0)))
+
+
+def answer_in_full(ledger: Ledger, requests: DataFrame) -> DataFrame:
+    """The rows of every ok request's report, numbered in reading order from 1.
+
+    Logs and monthly reports read by project, then by start; daily breakdowns by day, then task; timelines by task,
+    then day. What a kind of report doesn't have is NULL.
+    """
+    led = counted_once(ledger)
+    req = cut(resolved_requests(requests))
+    sums = _day_sums(led, req)
+    columns = {"day": "date", "project": "string", "task_id": "long", "task": "string", "start": "timestamp_ntz",
+               "end": "timestamp_ntz", "seconds": "long", "label": "string"}
+
+    def lines(rows: DataFrame, *order: Column | str) -> DataFrame:
+        line_no = F.row_number().over(Window.partitionBy("request_id").orderBy(*order)).cast("long")
+        return rows.select("request_id", line_no.alias("line_no"), *[
+            (F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns.items()])
+
+    by_project, by_start = F.col("project").asc_nulls_first(), F.col("start").asc_nulls_first()
+    return (lines(_log_rows(led, req, sums), by_project, "project_id", "start", "task_id")
+            .unionByName(lines(_report_rows(led, req, sums), by_project, by_start, "task_id"))
+            .unionByName(lines(_daily_rows(led, req, sums), "day", "task_id"))
+            .unionByName(lines(_timeline_rows(led, req, sums), "task_id", "day")))
+
+
 def answer(ledger: Ledger, requests: DataFrame) -> DataFrame:
     led = counted_once(ledger)
     req = cut(resolved_requests(requests))  # its long expressions are needed by every kind of report

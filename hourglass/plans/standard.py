@@ -215,6 +215,11 @@ def answer_period_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return period_requests.answer(_ledger(spark, tables_dir), L.read_table(spark, tables_dir, "period_requests"))
 
 
+def period_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of every report that ``period_requests`` asks for, in reading order."""
+    return period_requests.answer_in_full(_ledger(spark, tables_dir), L.read_table(spark, tables_dir, "period_requests"))
+
+
 def timeline_with_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day labels for every timeline request of ``period_requests``."""
     return period_requests.timelines(_ledger(spark, tables_dir), L.read_table(spark, tables_dir, "period_requests"))
