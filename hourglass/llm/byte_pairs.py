@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
+import struct
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -41,7 +42,8 @@ class Vocabulary:
         for token in ranks:
             lengths[token[-3:]].add(len(token))
         #: Lengths of the tokens of three bytes or more that end in given three bytes, longest first.
-        self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items() if len(end) == 3}
+        #: Two bytes come last: such tokens are too many to tell apart by their ends.
+        self.lengths = {end: (*sorted(found, reverse=True), 2) for end, found in lengths.items() if len(end) == 3}
         self.halves = cache(self._halves)
         self.stay_apart = cache(self._stay_apart)
 
@@ -88,27 +90,30 @@ class Prefixes:
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
         self.vocabulary, self.data, self.last = vocabulary, b"", [-1]
-        self.append(data)
+        if data:
+            self.append(data)
 
-    def _next(self, end: int) -> int:
+    def _extend(self, stop: int) -> None:
+        """Fills the table up to the prefix of ``stop`` bytes."""
         data, last, v = self.data, self.last, self.vocabulary
-        ranks, apart = v.ranks, v.stay_apart
-        for size in (*v.lengths.get(data[end - 3:end], ()), 2) if end > 2 else (2,):
-            if size < end:
-                token = ranks.get(data[end - size:end])
-                if token is not None and apart(last[end - size], token):
-                    return token
-            elif size == end:
-                token = ranks.get(data[:end])
-                if token is not None and v.halves(token):
-                    return token
-        return ranks[data[end - 1:end]]
+        rank, lengths, apart, two = v.ranks.get, v.lengths.get, v.stay_apart, (2,)
+        for end in range(len(last), stop + 1):
+            for size in lengths(data[end - 3:end], two) if end > 2 else two:
+                if size < end:
+                    token = rank(data[end - size:end])
+                    if token is not None and apart(last[end - size], token):
+                        break
+                elif size == end:
+                    token = rank(data[:end])
+                    if token is not None and v.halves(token):
+                        break
+            else:
+                token = rank(data[end - 1:end])
+            last.append(token)
 
     def append(self, data: bytes) -> None:
-        start = len(self.data)
         self.data += data
-        for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self._next(end))
+        self._extend(len(self.data))
 
     def replace(self, start: int, stop: int, data: bytes) -> int:
         """Puts ``data`` in place of bytes ``start`` to ``stop``; returns how many prefixes were redone."""
@@ -116,7 +121,7 @@ class Prefixes:
         self.data = self.data[:start] + data + self.data[stop:]
         self.last, agreed = old[:start + 1], 0
         for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self._next(end))
+            self._extend(end)
             agreed = agreed + 1 if end > start + len(data) and self.last[end] == old[end - shift] else 0
             if agreed >= self.vocabulary.longest:
                 self.last += old[end + 1 - shift:]
@@ -156,7 +161,13 @@ class Encoder:
         self.wide_space = regex.compile(r"\s ").search
         self.stems = Remembered(lambda stem: Prefixes(vocabulary, stem).last)
         self.pieces = Remembered(self._piece)
-        self.spaced = Remembered(lambda stretch: b"".join(map(self.pieces.__getitem__, self.split(" " + stretch))))
+        self.spaced = Remembered(self._stretch)
+
+    def _stretch(self, stretch: str) -> bytes:
+        """The ids of what follows a space; letters alone are one piece with it."""
+        if stretch.isalpha():
+            return self._piece(" " + stretch)
+        return b"".join(map(self.pieces.__getitem__, self.split(" " + stretch)))
 
     def _piece(self, piece: str) -> bytes:
         data = piece.encode()
@@ -166,7 +177,8 @@ class Encoder:
         prefixes = Prefixes(self.vocabulary)
         prefixes.data, prefixes.last = data[:STEM], [*self.stems[data[:STEM]]]
         prefixes.append(data[STEM:])
-        return np.array(prefixes.tokens(), "<u4").tobytes()
+        ids = prefixes.tokens()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         for known in (self.stems, self.pieces, self.spaced):
