@@ -71,10 +71,13 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size_col: str) ->
     return rows.join(few, key).unionByName(spread.join(others, key))
 
 
-def drop_by_id(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without the ids in ``dropped``; rows without an id can't be named there and stay."""
-    ids = dropped.select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(ids, docs[id_col] == ids["_dropped_id"], "left_anti")
+def drop_texts(docs: DataFrame, dropped: DataFrame, digest: Column, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` without the pairs of ``doc_id`` and ``text_sha256`` in ``dropped``; ``digest`` is that of a row of ``docs``.
+
+    Another text with the same id stays. A missing id counts as a value like any other.
+    """
+    named = dropped.select(F.col("doc_id").alias("_dropped_id"), F.col("text_sha256").alias("_dropped_text")).distinct()
+    return docs.join(named, docs[id_col].eqNullSafe(named["_dropped_id"]) & (digest == named["_dropped_text"]), "left_anti")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

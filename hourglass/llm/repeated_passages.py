@@ -11,6 +11,7 @@ repeat, so a crowded sketch costs time but never changes a result.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from itertools import compress
 
@@ -201,12 +202,25 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     return found.groupBy("id", "text_key").agg(F.collect_list("span").alias("spans"))
 
 
+def without_words(text: bytes, stays: np.ndarray) -> bytes:
+    """Cuts each run of words that don't stay, up to the next word that does; all other white space is kept."""
+    starts = [word.start() for word in re.finditer(common.WORD.encode(), text)]
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], stays, [True]]))).tolist()
+    starts.append(len(text))
+    kept, at = [], 0
+    for first, after in zip(edges[::2], edges[1::2]):
+        kept.append(text[at:starts[first]])
+        at = starts[after]
+    return b"".join(kept) + text[at:]
+
+
 def remove_repeats(docs: DataFrame, window_words: int = 35, id_col: str = "doc_id", text_col: str = "text",
-                   keep: tuple[str, ...] = ()) -> DataFrame:
+                   keep: tuple[str, ...] = (), layout: bool = False) -> DataFrame:
     """Removes every word covered by a window of ``window_words`` words that also starts anywhere else.
 
     Returns ``doc_id, kept_text`` (the words left, joined by one space) ``, n_words, n_removed`` for every row, and
-    with ``keep`` a struct ``row`` of those columns as they were. Windows lie within one text and are judged on
+    with ``keep`` a struct ``row`` of those columns as they were. With ``layout``, ``kept_text`` is the text as it was,
+    line breaks and indentation included, with only the passages cut out. Windows lie within one text and are judged on
     the input, so all copies of a passage go, also inside one text. A null, empty or shorter text loses nothing;
     of repeated rows with enough words nothing stays. Rows without an id are treated like others. An empty table
     gives an empty result.
@@ -223,15 +237,22 @@ def remove_repeats(docs: DataFrame, window_words: int = 35, id_col: str = "doc_i
         for batch in batches:
             kept, counts, removed = [], [], []
             for text, found in zip(batch["text"].to_pylist(), batch["spans"]):
-                words = text.encode().split()
+                written = text.encode()
+                words = written.split()
                 counts.append(len(words))
+                left = len(words)
                 if found.is_valid:
                     span = found.values.to_numpy()
                     change = np.bincount(span >> 32, minlength=len(words) + 1)
                     change -= np.bincount((span & 0xFFFFFFFF) + window_words, minlength=len(words) + 1)
-                    words = list(compress(words, (np.cumsum(change)[:-1] == 0).tolist()))
-                kept.append(b" ".join(words).decode())
-                removed.append(counts[-1] - len(words))
+                    stays = np.cumsum(change)[:-1] == 0
+                    left = int(stays.sum())
+                    if layout:
+                        written = without_words(written, stays)
+                    else:
+                        words = list(compress(words, stays.tolist()))
+                kept.append((written if layout else b" ".join(words)).decode())
+                removed.append(counts[-1] - left)
             yield pa.record_batch([batch["doc_id"], pa.array(kept, pa.string()), pa.array(counts, pa.int64()),
                                    pa.array(removed, pa.int64()), batch["row"]], names=schema.names)
 

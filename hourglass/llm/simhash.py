@@ -50,13 +50,13 @@ def fingerprint(text: str, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id, fp`` of each row; ``fp`` is the fingerprint's 64 bits as a signed long."""
+    """``doc_id, text_sha256, fp`` of each row; ``fp`` is the fingerprint's 64 bits as a signed long."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(x, shingle_words) for x in batch["text"].to_pylist()], np.uint64)
-            yield pa.record_batch([batch["doc_id"], pa.array(found.view(np.int64))], names=["doc_id", "fp"])
+            yield pa.record_batch([batch["doc_id"], batch["text_sha256"], pa.array(found.view(np.int64))], names=["doc_id", "text_sha256", "fp"])
 
-    return docs.mapInArrow(run, "doc_id long, fp long")
+    return docs.withColumn("text_sha256", F.sha2("text", 256)).mapInArrow(run, "doc_id long, text_sha256 string, fp long")
 
 
 def roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +149,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Groups texts whose fingerprints are linked by steps of at most ``max_bits`` differing bits.
 
     Returns, for every row, ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` (the smallest id in
-    the group) and ``linked_texts`` (how many rows share the fingerprint). Words are runs of anything but
+    the group), ``linked_texts`` (how many rows share the fingerprint) and ``text_sha256``. Words are runs of anything but
     ASCII white space, with A-Z in lower case. Null, empty and blank texts all have fingerprint 0 and link
     like any other; repeated rows keep their own rows; a null id is never a ``component_id`` unless the whole
     group has none; an empty table gives an empty result. Other columns of ``docs`` are ignored.
@@ -163,4 +163,4 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     members = session.cut(members.join(smallest, "component").select("fp", "linked_texts", "component_id"))
     return common.join_groups(rows, members, "fp", "linked_texts").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "linked_texts")
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "linked_texts", "text_sha256")

@@ -34,6 +34,26 @@ def test_each_stage_takes_out_what_it_should(spark):
     assert kept["repeated passages"][first_passage] == f"{prose(300, 90)} a" and kept["repeated passages"][3] == plain[2]
 
 
+def test_another_text_with_the_id_of_a_copy_stays(spark):
+    """Ids 1 and 2 have two made-up texts each; one of id 1 is a copy and one of id 2 a near copy."""
+    texts = {k: prose(k, 150) for k in range(4)}
+    docs = table(spark, [(1, texts[0]), (1, texts[1]), (3, texts[0]), (2, texts[2]), (2, texts[3]), (0, texts[2] + " end"), (None, texts[0])])
+    docs = session.cut(corpus_pipeline.drop_copies(spark, docs, ""))
+    assert {(row.doc_id, row.text) for row in docs.collect()} == {
+        (1, texts[1]), (3, texts[0]), (2, texts[2]), (2, texts[3]), (0, texts[2] + " end")}
+    docs = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert {row.doc_id: row.text for row in docs.collect()} == {
+        1: texts[1], 3: texts[0], 2: texts[3], 0: texts[2] + " end"}
+
+
+def test_layout_survives_a_cut(spark):
+    """Two made-up texts that share a passage and have lines and indentation around it."""
+    passage = prose("passage", 50)
+    docs = table(spark, [f"first\n  indented line\n\n{passage}\n\tlast  line\n", f"{passage}\n\n  other"])
+    found = {row.doc_id: (row.text, row.n_chars) for row in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
+    assert found == {1: ("first\n  indented line\n\nlast  line\n", 34), 2: ("other", 5)}
+
+
 def test_runs_over_odd_rows_and_empty_tables(spark):
     assert corpus_pipeline.run(spark, tables(spark, ODD + ["a", None])).count() > 0
     assert corpus_pipeline.run(spark, tables(spark, [])).count() == 0
