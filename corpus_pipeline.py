@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and works on all that the one before it kept; ``run`` writes each
 result as Parquet and reads it again for the next. All stages but the last return the columns they were given.
-Rows without an id pass the stages that drop documents by id.
+Documents are dropped by id and text together, so another text with the same id stays. Rows without an id give way to
+copies that have one.
 """
 
 from __future__ import annotations
@@ -23,18 +24,19 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """Keeps one document of each set of equal texts, and one row of each set of equal rows."""
     common.text_session(spark)
     decided = queries.new_index(spark).add(docs)
-    return common.drop_by_id(docs, decided.where(~F.col("kept"))).dropDuplicates()
+    digest = F.sha2(common.ascii_lower(F.coalesce(docs["text"], F.lit(""))), 256)
+    return common.drop_texts(docs, decided.where(~F.col("kept")), digest).dropDuplicates()
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates."""
     groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return common.drop_by_id(docs, groups.where("doc_id != component_id"))
+    return common.drop_texts(docs, groups.where("NOT doc_id <=> component_id"), F.sha2(F.coalesce(docs["text"], F.lit("")), 256))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts passages of 35 words or more that occur more than once; other texts stay as they are."""
-    cut = repeated_passages.remove_repeats(docs, window_words=35, keep=tuple(docs.columns))
+    """Cuts passages of 35 words or more that occur more than once; all else stays as it is, line breaks included."""
+    cut = repeated_passages.remove_repeats(docs, window_words=35, keep=tuple(docs.columns), layout=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("row.text"))
     changed = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("row.n_chars"))}
     return cut.select(*[changed.get(name, F.col("row")[name]).cast(docs.schema[name].dataType).alias(name) for name in docs.columns])
