@@ -3,19 +3,21 @@
 A text is its words, each followed by a space, and an end sign. Each byte is a path of binary choices, short for
 frequent bytes. For each choice, counts say how often training texts took either way after the same last one to four
 bytes, which may reach into the word before, after the same beginning of the word, and after that beginning and the
-whole word before. A small network, whose weights depend on how much evidence there is, mixes the predictions; it
+end of the word before. A small network, whose weights depend on how much evidence there is, mixes the predictions; it
 learns from all occurrences in training, each predicted as if training had lacked it, and a calibration table refines
 the result. A word's probability is the product of its choices' probabilities.
 
-As a prediction looks back to the start of the word before, equal pairs of neighbouring words are computed once, with
-the number of their occurrences, and their scores are sent to the documents that have them. Sorted pairs are kept in
-blocks. All pairs that share a preceding word and a beginning are neighbours, so a block counts its own contexts
-exactly, and only those that go on in the next block are summed up across blocks.
+The end of a word is all of it if it is short, as many function words are, and else its last byte. Equal pairs of such
+an end and a word are computed once, with the number of their occurrences, and their scores are sent to the documents
+that have them. Far fewer pairs are distinct than with whole words before. Sorted pairs are kept in blocks. All pairs
+that share the end and a beginning are neighbours, so a block counts its own contexts exactly, and only those that go on in the next block are
+summed up across blocks. These exact counts grow with the corpus; the other contexts are in tables of a fixed size.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -23,7 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass import session
@@ -33,8 +35,8 @@ U64 = np.uint64
 END = b"\n"
 SPACE = 32
 PREDICTORS = 6
-#: Powers of two of a table's slots, at least and at most; in between they follow the number of distinct words.
-LEAST_BITS, MOST_BITS = 18, 24
+#: Powers of two of the tables' slots for the last 1, 2, 3 and 4 bytes and for the beginning of the word.
+TABLE_BITS = np.array([16, 20, 20, 21, 22])
 PART = 1 << 15
 #: Added to both counts of a choice.
 PRIOR = 0.02
@@ -44,10 +46,12 @@ CALIBRATED = 40
 CHOICES_AT_ONCE, RATE = 16_384, 0.05
 #: Pairs and bytes that a block holds, and text that documents of one group hold, in bytes.
 BLOCK_PAIRS, BLOCK_BYTES, GROUP_BYTES = 8192, 1_000_000, 24_000_000
-#: Distinct words for which a task makes tables.
-WORDS_PER_TASK = 250_000
+#: Distinct pairs for which a task makes tables.
+PAIRS_PER_TASK = 1_000_000
+#: Bytes of the longest word that the next one sees as a whole.
+SHORT = 3
 BASE = 0x9E3779B97F4A7C15
-#: What a group of documents is told about a pair: its key, its log10 probability and the count of its first word.
+#: What a group of documents is told about a pair: its key, its log10 probability and the count of its word.
 TOLD = np.dtype([("pair", "u8"), ("score", "f4"), ("count", "i8")])
 
 
@@ -97,10 +101,19 @@ def pair_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
     return common.mix(previous * U64(BASE)) + word
 
 
+def keys_of_text(data: np.ndarray) -> np.ndarray:
+    """The key of each word after the end of the one before. ``data`` begins and ends with a space."""
+    start, size, _, whole = hashed_words(data)
+    last = data[np.maximum(start[1:-1] + size[1:-1] - 2, 0)]
+    alone = hashed_words(np.stack([last, np.full_like(last, SPACE)], axis=1).ravel())[3]
+    seen = np.where(size[1:-1] <= SHORT + 1, whole[1:-1], alone)
+    return pair_keys(np.append(whole[:1], seen), whole[1:])
+
+
 @dataclass
 class Choices:
-    """All choices in the second words of pairs: the slots that know about each, a key for the choice after the whole
-    word before, the way taken and the number of the pair; and where the choices of each pair start."""
+    """All choices in the second words of pairs: the slots that know about each, a key for the choice after the first
+    word too, the way taken and the number of the pair; and where the choices of each pair start."""
 
     slots: np.ndarray
     key: np.ndarray
@@ -109,14 +122,8 @@ class Choices:
     first: np.ndarray
 
 
-def table_bits(distinct: int) -> np.ndarray:
-    """Powers of two of the slots for the last 1, 2, 3 and 4 bytes and for the beginning of the word."""
-    most = min(max(math.ceil(math.log2(8 * distinct + 1)), LEAST_BITS), MOST_BITS)
-    return np.array([16, most - 2, most - 2, most - 1, most])
-
-
-def choices(text: bytes, code: Code, bits: np.ndarray) -> Choices:
-    """``text`` has both words of each pair, each followed by a space."""
+def choices(text: bytes, code: Code, bits: np.ndarray = TABLE_BITS) -> Choices:
+    """``text`` has what is known of the word before and the word of each pair, each followed by a space."""
     data = np.frombuffer(text, np.uint8)
     start, size, begun, whole = hashed_words(data)
     length = size[1::2]
@@ -190,8 +197,8 @@ class Shared:
     ones: np.ndarray
 
 
-def counted(found: Choices, n: np.ndarray, tables: np.ndarray, shared: Shared) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How often training had each choice, and took a 1 there, by predictor; and how often it had each pair's first word."""
+def counted(found: Choices, n: np.ndarray, tables: np.ndarray, shared: Shared) -> np.ndarray:
+    """How often training had each choice, and took a 1 there, by predictor."""
     key, at = np.unique(found.key, return_inverse=True)
     each = n[found.pair].astype(float)
     own = np.stack([np.bincount(at, each, len(key)), np.bincount(at, each * found.way, len(key))])
@@ -203,7 +210,7 @@ def counted(found: Choices, n: np.ndarray, tables: np.ndarray, shared: Shared) -
     for k in (0, 1):
         np.take(tables[k], found.slots, out=known[k, :-1], mode="clip")
         known[k, -1] = own[k][at]
-    return *known, own[0][at[found.first]]
+    return known
 
 
 def learn(mixer: Mixer, squares: np.ndarray, found: Choices, n: np.ndarray, total: np.ndarray, ones: np.ndarray) -> None:
@@ -233,9 +240,10 @@ def spelled(mixer: Mixer, found: Choices, total: np.ndarray, ones: np.ndarray) -
 
 
 def count_pairs(rows: DataFrame) -> DataFrame:
-    """``previous, word, group, n``: pairs of neighbouring words, with their count in training texts of a group.
+    """``previous, word, n, groups, count``: words after the end of the one before, with their counts in training.
 
-    The first word of a text follows an empty one. Pairs of texts that are held out are there too, with a count of 0.
+    The first word of a text follows nothing. Pairs of texts that are held out are there too, with a count of 0.
+    ``groups`` are those whose texts have the pair, and ``count`` is the word's count after any other.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, tuple[Counter, set]] = {}
@@ -252,42 +260,44 @@ def count_pairs(rows: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text, group, held_out in zip(*(batch[k].to_pylist() for k in ("text", "group", "held_out"))):
-                words = [b"", *text.encode().lower().split(), END]
-                found.setdefault(group, (Counter(), set()))[held_out].update(zip(words, words[1:]))
+                words = [*text.encode().lower().split(), END]
+                found.setdefault(group, (Counter(), set()))[held_out].update(zip([b"", *(word if len(word) <= SHORT else word[-1:] for word in words)], words))
             if sum(len(a) + len(b) for a, b in found.values()) > 1_000_000:
                 yield from sent()
         yield from sent()
 
-    return rows.mapInArrow(run, "previous binary, word binary, group int, n long")
+    each = rows.mapInArrow(run, "previous binary, word binary, group int, n long").repartition("word")
+    pairs = each.groupBy("word", "previous").agg(F.sum("n").alias("n"), F.collect_set("group").alias("groups"))
+    return pairs.withColumn("count", F.sum("n").over(Window.partitionBy("word")))
 
 
 def blocks_of_pairs(pairs: DataFrame) -> DataFrame:
-    """Sorted pairs in blocks: their text, counts, groups, how many groups each has, and the bytes used in training."""
+    """Sorted pairs in blocks: their text, counts, their words' counts, groups, how many groups each has, and the bytes used."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text, n, groups, sizes, held = [], [], [], [], 0
+        text, n, counts, groups, sizes, held = [], [], [], [], [], 0
 
         def block() -> pa.RecordBatch:
-            row = {"text": b"".join(text), "n": np.array(n, np.int64).tobytes(), "groups": np.array(groups, np.int32).tobytes(),
+            row = {"text": b"".join(text), "n": np.array(n, np.int64).tobytes(), "counts": np.array(counts, np.int64).tobytes(), "groups": np.array(groups, np.int32).tobytes(),
                    "sizes": np.array(sizes, np.int32).tobytes()}
             used = np.bincount(np.frombuffer(row["text"], np.uint8), minlength=256)
             return pa.record_batch({k: pa.array([v], pa.binary()) for k, v in row.items()} | {"used": pa.array([used.tolist()], pa.list_(pa.int64()))})
 
         for batch in batches:
-            for previous, word, times, own in zip(*(batch[k].to_pylist() for k in ("previous", "word", "n", "groups"))):
+            for previous, word, times, count, own in zip(*(batch[k].to_pylist() for k in ("previous", "word", "n", "count", "groups"))):
                 text.append(b"%b %b " % (previous, word))
                 n.append(times)
+                counts.append(count)
                 groups += own
                 sizes.append(len(own))
                 held += len(text[-1])
                 if len(n) >= BLOCK_PAIRS or held >= BLOCK_BYTES:
                     yield block()
-                    text, n, groups, sizes, held = [], [], [], [], 0
+                    text, n, counts, groups, sizes, held = [], [], [], [], [], 0
         if n:
             yield block()
 
-    ordered = (pairs.repartitionByRange("previous", "word").groupBy("previous", "word")
-               .agg(F.sum("n").alias("n"), F.collect_set("group").alias("groups")).sortWithinPartitions("previous", "word"))
-    return ordered.mapInArrow(run, "text binary, n binary, groups binary, sizes binary, used array<long>")
+    ordered = pairs.repartitionByRange("previous", "word").sortWithinPartitions("previous", "word")
+    return ordered.mapInArrow(run, "text binary, n binary, counts binary, groups binary, sizes binary, used array<long>")
 
 
 def block_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, np.ndarray]]:
@@ -296,7 +306,7 @@ def block_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, np.nd
             yield text.as_py(), np.frombuffer(n.as_py(), np.int64)
 
 
-def shared_contexts(blocks: DataFrame, code: Code, bits: np.ndarray) -> Shared:
+def shared_contexts(blocks: DataFrame, code: Code) -> Shared:
     """Sums up the contexts of each block's first and last pair; only those that several blocks have reach the driver."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, n in block_rows(batches):
@@ -306,7 +316,7 @@ def shared_contexts(blocks: DataFrame, code: Code, bits: np.ndarray) -> Shared:
             if len(inner):
                 text = text[:end[inner[0] - 1]] + text[end[inner[-1]]:]
                 n = np.delete(n, inner)
-            found = choices(text, code, bits)
+            found = choices(text, code)
             key, at = np.unique(found.key, return_inverse=True)
             outer = np.unique(at[(found.pair == 0) | (found.pair == len(n) - 1)])
             each = n[found.pair].astype(float)
@@ -320,10 +330,9 @@ def shared_contexts(blocks: DataFrame, code: Code, bits: np.ndarray) -> Shared:
     return Shared(key[order], rows["total"].to_numpy()[order], rows["ones"].to_numpy()[order])
 
 
-def train(blocks: DataFrame, distinct: int) -> tuple[Code, np.ndarray, Broadcast, Mixer]:
-    """Byte code, slots, counts and mixer from blocks of pairs."""
-    bits = table_bits(distinct)
-    slots = int((1 << bits).sum())
+def train(blocks: DataFrame, pairs: int) -> tuple[Code, Broadcast, Mixer]:
+    """Byte code, counts and mixer from blocks of ``pairs`` pairs."""
+    slots = int((1 << TABLE_BITS).sum())
 
     def bytes_used(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = sum((np.array(row) for batch in batches for row in batch["used"].to_pylist()), np.zeros(256, np.int64))
@@ -331,12 +340,12 @@ def train(blocks: DataFrame, distinct: int) -> tuple[Code, np.ndarray, Broadcast
 
     used = [row.used for row in blocks.select("used").mapInArrow(bytes_used, "used array<long>").collect()]
     code = byte_tree(np.sum(used, axis=0) if used else np.zeros(256))
-    shared = shared_contexts(blocks, code, bits)
+    shared = shared_contexts(blocks, code)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = np.zeros((2, slots), np.float32)
         for text, n in block_rows(batches):
-            found = choices(text, code, bits)
+            found = choices(text, code)
             each = n[found.pair].astype(np.float32)
             for row in found.slots:
                 np.add.at(tables[0], row, each)
@@ -344,7 +353,7 @@ def train(blocks: DataFrame, distinct: int) -> tuple[Code, np.ndarray, Broadcast
         for part in range(slots // PART):
             counts = tables[:, part * PART:(part + 1) * PART]
             if counts.any():
-                yield pa.record_batch({"part": pa.array([part], pa.int32()), "counts": pa.array([counts.tobytes()])})
+                yield pa.record_batch({"part": pa.array([part], pa.int32()), "counts": pa.array([zlib.compress(counts.tobytes(), 1)])})
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, total = None, np.zeros(2 * PART)
@@ -352,26 +361,26 @@ def train(blocks: DataFrame, distinct: int) -> tuple[Code, np.ndarray, Broadcast
             for now, counts in zip(batch["part"].to_pylist(), batch["counts"]):
                 if now != part:
                     if part is not None:
-                        yield pa.record_batch({"part": pa.array([part], pa.int32()), "counts": pa.array([total.astype(np.float32).tobytes()])})
+                        yield pa.record_batch({"part": pa.array([part], pa.int32()), "counts": pa.array([zlib.compress(total.astype(np.float32).tobytes(), 1)])})
                     part, total = now, np.zeros(2 * PART)
-                total += np.frombuffer(counts.as_py(), np.float32)
+                total += np.frombuffer(zlib.decompress(counts.as_py()), np.float32)
         if part is not None:
-            yield pa.record_batch({"part": pa.array([part], pa.int32()), "counts": pa.array([total.astype(np.float32).tobytes()])})
+            yield pa.record_batch({"part": pa.array([part], pa.int32()), "counts": pa.array([zlib.compress(total.astype(np.float32).tobytes(), 1)])})
 
     schema = "part int, counts binary"
-    few = blocks.select("text", "n").coalesce(max(1, distinct // WORDS_PER_TASK + 1))
+    few = blocks.select("text", "n").coalesce(max(1, pairs // PAIRS_PER_TASK + 1))
     merged = few.mapInArrow(count, schema).repartition("part").sortWithinPartitions("part").mapInArrow(add, schema)
     tables = np.zeros((2, slots), np.float32)
     for part, counts in merged.collect():
-        tables[:, part * PART:(part + 1) * PART] = np.frombuffer(counts, np.float32).reshape(2, -1)
+        tables[:, part * PART:(part + 1) * PART] = np.frombuffer(zlib.decompress(counts), np.float32).reshape(2, -1)
     known = blocks.sparkSession.sparkContext.broadcast((tables, shared))
 
     def mix(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer, size = Mixer.new(), 0
         squares = np.zeros_like(mixer.weights)
         for text, n in block_rows(batches):
-            found = choices(text, code, bits)
-            learn(mixer, squares, found, n, *counted(found, n, *known.value)[:2])
+            found = choices(text, code)
+            learn(mixer, squares, found, n, *counted(found, n, *known.value))
             size += int(n.sum())
         if size:
             yield pa.record_batch({k: pa.array([v], pa.list_(pa.float64())) for k, v in (
@@ -382,7 +391,7 @@ def train(blocks: DataFrame, distinct: int) -> tuple[Code, np.ndarray, Broadcast
     if parts:
         mixer.weights = np.average([p.weights for p in parts], axis=0, weights=[p["size"][0] for p in parts]).reshape(mixer.weights.shape)
         mixer.seen, mixer.ones = np.sum([p.seen for p in parts], axis=0), np.sum([p.ones for p in parts], axis=0)
-    return code, bits, known, mixer
+    return code, known, mixer
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -396,30 +405,29 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     spark = common.text_session(docs.sparkSession)
     rows = common.texts(docs, id_col, text_col).withColumn("held_out", (common.crc_bucket(F.col("doc_id"), 10) == 0) & F.col("doc_id").isNotNull())
-    size, ends = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(~F.col("held_out"))).first()
-    number = size // GROUP_BYTES + 1
-    rows = rows.withColumn("group", common.id_ranges(rows.select("doc_id"), "doc_id", number))
+    number = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES + 1
+    spread = F.pmod(F.xxhash64("text"), F.lit(number)).cast("int")
+    rows = rows.withColumn("group", F.when(F.col("doc_id").isNull(), spread).otherwise(common.id_ranges(rows.select("doc_id"), "doc_id", number)))
     path = session.new_output_path(spark, "pairs")
     count_pairs(rows).write.parquet(path)
     pairs = spark.read.parquet(path)
-    # Every word but the end comes before another one.
-    before, tokens = pairs.where("n > 0").agg(F.count_distinct(F.when(F.octet_length("previous") > 0, F.col("previous"))), F.coalesce(F.sum("n"), F.lit(0))).first()
-    distinct = before + (ends > 0)
+    number_of_pairs, distinct, tokens = pairs.agg(F.count("*"), F.count_distinct(F.when(F.col("count") > 0, F.col("word"))),
+                                                  F.coalesce(F.sum("n"), F.lit(0))).first()
     path = session.new_output_path(spark, "blocks")
     blocks_of_pairs(pairs).write.parquet(path)
     blocks = spark.read.parquet(path).drop("used")
-    code, bits, known, mixer = train(spark.read.parquet(path), distinct)
+    code, known, mixer = train(spark.read.parquet(path), number_of_pairs)
     floor = math.log10(tokens + 0.1 * (distinct + 1))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for (text, n), groups, sizes in zip(block_rows([batch]), batch["groups"], batch["sizes"]):
-                found = choices(text, code, bits)
-                total, ones, before = counted(found, n, *known.value)
+            for (text, n), counts, groups, sizes in zip(block_rows([batch]), batch["counts"], batch["groups"], batch["sizes"]):
+                found = choices(text, code)
+                total, ones = counted(found, n, *known.value)
                 whole = hashed_words(np.frombuffer(text, np.uint8))[3]
                 told = np.empty(len(n), TOLD)
                 told["pair"], told["score"] = pair_keys(whole[::2], whole[1::2]), spelled(mixer, found, total, ones)
-                told["count"] = before
+                told["count"] = np.frombuffer(counts.as_py(), np.int64)
                 group = np.frombuffer(groups.as_py(), np.int32)
                 pair = np.repeat(np.arange(len(n)), np.frombuffer(sizes.as_py(), np.int32))
                 order = np.argsort(group, kind="stable")
@@ -446,9 +454,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     told = told[np.argsort(told["pair"])]
                     keys, parts = told["pair"].copy(), []
                 written = b" ".join([b"", *text.encode().lower().split(), END, b""])
-                whole = hashed_words(np.frombuffer(written, np.uint8))[3]
-                own = told[np.searchsorted(keys, pair_keys(whole[:-1], whole[1:]))]
-                counts = np.append(own["count"][1:], ends)
+                own = told[np.searchsorted(keys, keys_of_text(np.frombuffer(written, np.uint8)))]
+                counts = own["count"]
                 score = float(own["score"].sum(dtype=float))
                 out.append((doc_id, held_out, len(own), int((counts > 0).sum()), tokens, float((np.log10(counts + 0.1) - floor).sum()),
                             score, -score / math.log10(2) / (len(written) - 1)))

@@ -45,24 +45,23 @@ def test_predicts_held_out_texts_better_than_word_frequencies(spark):
 
 def test_probabilities_of_a_words_next_byte_sum_to_one():
     """All bytes that may follow the same beginning, as a path of choices each."""
-    text = b"is this is that is the is other "
+    text = b"s this s that s the s other "
     code = context_mixing.byte_tree(np.bincount(np.frombuffer(text, np.uint8), minlength=256))
     assert math.isclose(sum(2.0 ** -code.length), 1)
-    bits = context_mixing.table_bits(5)
-    tables = np.zeros((2, (1 << bits).sum()), np.float32)
-    found = context_mixing.choices(text, code, bits)
+    tables = np.zeros((2, (1 << context_mixing.TABLE_BITS).sum()), np.float32)
+    found = context_mixing.choices(text, code)
     for row in found.slots:
         np.add.at(tables[0], row, 1)
         np.add.at(tables[1], row[found.way], 1)
     # Each next byte is a path of its own; what follows it is left out.
-    after = context_mixing.choices(b"".join(b"is th%c " % k for k in range(256) if k != 32), code, bits)
+    after = context_mixing.choices(b"".join(b"s th%c " % k for k in range(256) if k != 32), code)
     mixer = context_mixing.Mixer.new()
     total, ones = (np.vstack([table[after.slots], np.zeros(len(after.way))]) for table in tables)
     odds = context_mixing.mixed(mixer, total, ones)[0]
     p = np.where(after.way, 1 / (1 + np.exp(-odds)), 1 / (1 + np.exp(odds)))
     lengths, spared = code.length[[k for k in range(256) if k != 32]], code.length[list(b"th")].sum()
     next_byte = [p[first + spared:first + spared + size].prod() for first, size in zip(after.first, lengths)]
-    ended = context_mixing.choices(b"is th ", code, bits)
+    ended = context_mixing.choices(b"s th ", code)
     total, ones = (np.vstack([table[ended.slots], np.zeros(len(ended.way))]) for table in tables)
     odds = context_mixing.mixed(mixer, total, ones)[0]
     end = np.where(ended.way, 1 / (1 + np.exp(-odds)), 1 / (1 + np.exp(odds)))[spared:].prod()
@@ -82,21 +81,21 @@ def test_blocks_do_not_change_counts(spark, monkeypatch):
     """Contexts that go on over many small blocks are counted as in a single one."""
     docs = table(spark, [prose(k, 60, 12) for k in range(60)])
     pairs = session.cut(context_mixing.count_pairs(docs.selectExpr("text", "0 AS `group`", "false AS held_out")))
-    code, bits = context_mixing.byte_tree(np.ones(256)), context_mixing.table_bits(12)
-    tables, none = np.zeros((2, (1 << bits).sum()), np.float32), context_mixing.Shared(*np.zeros((3, 0)))
+    code = context_mixing.byte_tree(np.ones(256))
+    tables, none = np.zeros((2, (1 << context_mixing.TABLE_BITS).sum()), np.float32), context_mixing.Shared(*np.zeros((3, 0)))
 
     def counts(blocks, shared):
         found = {}
         for row in blocks.collect():
-            n, here = np.frombuffer(row.n, np.int64), context_mixing.choices(row.text, code, bits)
-            total, ones, _ = context_mixing.counted(here, n, tables, shared)
+            n, here = np.frombuffer(row.n, np.int64), context_mixing.choices(row.text, code)
+            total, ones = context_mixing.counted(here, n, tables, shared)
             found |= dict(zip(here.key.tolist(), zip(total[-1], ones[-1])))
         return found
 
     whole = counts(context_mixing.blocks_of_pairs(pairs.coalesce(1)).coalesce(1), none)
     monkeypatch.setattr(context_mixing, "BLOCK_PAIRS", 3)
     small = session.cut(context_mixing.blocks_of_pairs(pairs))
-    assert small.count() > 20 and counts(small, context_mixing.shared_contexts(small, code, bits)) == whole
+    assert small.count() > 20 and counts(small, context_mixing.shared_contexts(small, code)) == whole
 
 
 @pytest.mark.parametrize("rows", [[], [(None, "a b"), (None, None)], [(1, "a"), (1, "a")]])
