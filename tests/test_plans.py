@@ -5,7 +5,12 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from hourglass import session
+from hourglass.operators import replay
 from hourglass.plans import standard
+from hourglass.sources.ledger import load_clean, read_table
 from tests.conftest import data_dir
 
 BATCH_RUNS = ["period_log", "period_log_filtered", "period_log_frames", "monthly_report", "report_history",
@@ -78,3 +83,25 @@ def test_frames_are_added_up_before_tasks_meet(spark, name):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert all("Aggregate(" in x and "frame_id" not in x for x in _sent_by_task(plan)), plan
+
+
+def test_many_tasks_are_not_broadcast_for_their_small_file(spark, tmp_path):
+    session.prepare(spark)
+    ids = spark.range(1_000_000).select((F.col("id") / 12).cast("long").alias("owner_id"), F.col("id").alias("task_id"),
+                                        F.concat(F.lit("task "), F.col("id") % 9).alias("name"))
+    ids.write.parquet(str(tmp_path / "tasks"))
+    tasks = spark.read.parquet(str(tmp_path / "tasks"))
+    assert sum(f.stat().st_size for f in (tmp_path / "tasks").glob("*.parquet")) < 10 << 20
+    assert "BroadcastHashJoin" not in _plan(tasks.alias("a").join(tasks.alias("b"), ["owner_id", "task_id"]))
+
+
+def test_a_replay_shuffles_the_log_for_names_and_for_scans_only(spark):
+    led, commands = load_clean(spark, data_dir("sf0.001")), read_table(spark, data_dir("sf0.001"), "commands")
+    plan = _plan(replay._closers(replay._outcomes(led, replay._whole_logs(led, commands))))
+    lines = [(len(re.match("[ :]*", line).group()), line) for line in plan.splitlines()]
+    shuffles = 0
+    for k, (depth, line) in enumerate(lines):
+        if " Exchange " in line.replace("- ", " "):
+            below = next((n for n in range(k + 1, len(lines)) if lines[n][0] <= depth), len(lines))
+            shuffles += any("FileScan" in x and "delta_s#" in x for _, x in lines[k + 1:below])
+    assert 1 <= shuffles <= 2, plan
