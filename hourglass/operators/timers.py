@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.timecols import seconds_between
 from hourglass.operators.intake import lowest_project_ids, lowest_task_ids, missing_name, op_name
+from hourglass.session import cut, saved
 from hourglass.sources.ledger import OWNER, Ledger, clean
 
 _CMD_FIELDS = ["seq", "ts", "offset_min", "project", "task", "delta_s", "switch"]
@@ -65,6 +66,9 @@ def _max_ids(ledger: Ledger) -> tuple[DataFrame, DataFrame]:
 
 def start_timers(ledger: Ledger, commands: DataFrame) -> tuple[Ledger, DataFrame]:
     led = clean(ledger)
+    if not ledger.is_clean:
+        # The checks, the highest ids and the new ledger all read the clean frames.
+        led = led.with_frames(saved(led.frames))
     cmd = first_command(commands, "start")
     p_ids = lowest_project_ids(led.projects).withColumnRenamed("name", "project")
     t_ids = lowest_task_ids(led.tasks).withColumnRenamed("name", "task")
@@ -90,6 +94,7 @@ def start_timers(ledger: Ledger, commands: DataFrame) -> tuple[Ledger, DataFrame
         F.when(F.col("ok"), F.coalesce(F.col("task_id"), F.coalesce(F.col("max_tid"), F.lit(0)) + 1)).alias("use_task_id"),
         F.when(F.col("ok") & F.col("task_id").isNull(), F.lit(True)).alias("creates_task"),
     )
+    decided = cut(decided)  # the new frames and tasks and the outcomes all rest on these few rows
     ok = decided.filter("ok")
     closing = ok.select(OWNER, F.col("ts").alias("close_ts"), F.col("offset_min").alias("close_off"))
     frames = (
