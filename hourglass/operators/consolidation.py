@@ -16,7 +16,7 @@ from hourglass.operators import replay
 from hourglass.operators.scan import ordinal
 from hourglass.operators.timesheet import apply_timesheet
 from hourglass.operators.views import task_names
-from hourglass.session import cut
+from hourglass.session import saved
 from hourglass.sources import legacy
 from hourglass.sources.ledger import OWNER, Ledger, clean
 
@@ -46,11 +46,11 @@ def with_legacy_frames(led: Ledger, frames: DataFrame) -> Ledger:
 
 def consolidate(ledger: Ledger, raw_frames: DataFrame, commands: DataFrame, timesheet: DataFrame) -> Consolidated:
     """Loads all sources in turn. Frames without a task are left out; repeated rows count once."""
-    read = cut(legacy.classify(raw_frames))
+    read = saved(legacy.classify(raw_frames))
     led = with_legacy_frames(clean(ledger), legacy.accepted_frames(read))
-    led, decided = replay.decide(led.with_frames(cut(led.frames)), commands)
-    replayed = replay.build(led, cut(decided)).ledger
-    replayed = Ledger(led.projects, cut(replayed.tasks), cut(_from(replayed.frames, "timer")), is_clean=True)
+    led, decided = replay.decide(led.with_frames(saved(led.frames)), commands)
+    replayed = replay.build(led, saved(decided)).ledger
+    replayed = Ledger(led.projects, saved(replayed.tasks), saved(_from(replayed.frames, "timer")), is_clean=True)
     booked, outcomes = apply_timesheet(replayed, timesheet)
     refused = timesheet.dropDuplicates(["entry_id"]).join(
         outcomes.filter("outcome != 'ok'").select("entry_id", F.col("outcome").alias("reason")), "entry_id")
