@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.operators.views import task_names
-from hourglass.session import cut
+from hourglass.session import saved
 from hourglass.sources.ledger import OWNER, Ledger, counted_once
 
 DAY_S = 86_400
+# Rows that a task sorts at a time, roughly: larger ledgers are spread over more tasks, not over larger ones.
+TASK_ROWS = 1 << 19
 TASK_DAY = [OWNER, "day", "task_id"]
 
 
@@ -23,6 +27,12 @@ def _parts_by_day(frames: DataFrame) -> DataFrame:
                        F.greatest("start", F.col("n") * DAY_S).alias("s"), F.least("end", (F.col("n") + 1) * DAY_S).alias("e"))
 
 
+def _spread_by_day(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Brings each owner's days together, about TASK_ROWS rows to a partition."""
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / TASK_ROWS))
+    return rows.repartition(parts, OWNER, "day")
+
+
 def double_booked_time(ledger: Ledger) -> DataFrame:
     """Per owner, UTC day and task: seconds booked, seconds covered, and those that another task covers too.
 
@@ -32,18 +42,19 @@ def double_booked_time(ledger: Ledger) -> DataFrame:
     """
     led = counted_once(ledger)
     parts = _parts_by_day(led.frames).join(led.tasks.select(OWNER, "task_id"), [OWNER, "task_id"], "left_semi")
+    parts = _spread_by_day(parts, ledger.frames.count())
     earlier = Window.partitionBy(*TASK_DAY).orderBy("s", "e")
     reached = F.max("e").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     stretch = F.sum(F.when(F.col("s") > F.col("reached"), 1).otherwise(0)).over(
         earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    stretches = cut(parts.withColumn("reached", reached).withColumn("stretch", stretch).groupBy(*TASK_DAY, "stretch").agg(
+    stretches = saved(parts.withColumn("reached", reached).withColumn("stretch", stretch).groupBy(*TASK_DAY, "stretch").agg(
         F.min("s").alias("s"), F.max("e").alias("e"), F.sum(F.col("e") - F.col("s")).alias("booked_s")))
     covered = stretches.groupBy(*TASK_DAY).agg(F.sum("booked_s").alias("booked_s"), F.sum(F.col("e") - F.col("s")).alias("covered_s"))
 
     task = F.col("task_id").cast("decimal(38,0)")
     ends = F.explode(F.array(F.struct(F.col("s").alias("at"), F.lit(1).alias("n"), task.alias("ids")),
                              F.struct(F.col("e").alias("at"), F.lit(-1).alias("n"), (-task).cast("decimal(38,0)").alias("ids"))))
-    changes = (stretches.select(OWNER, "day", ends.alias("x")).groupBy(OWNER, "day", "x.at")
+    changes = (_spread_by_day(stretches, 2 * stretches.count()).select(OWNER, "day", ends.alias("x")).groupBy(OWNER, "day", "x.at")
                .agg(F.sum("x.n").alias("n"), F.sum("x.ids").alias("ids")))
     in_day = Window.partitionBy(OWNER, "day").orderBy("at")
     so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import Counter, defaultdict
 
+from hourglass.operators import overlaps
 from hourglass.plans import standard
 from tests import brute, made_up
 from tests.conftest import data_dir
@@ -34,3 +35,8 @@ def test_no_day_is_longer_than_a_day(spark):
     found = standard.double_booked_time(spark, data_dir("odd"))
     assert not found.isEmpty()
     assert found.filter("NOT (0 <= shared_s AND shared_s <= covered_s AND covered_s <= booked_s AND covered_s BETWEEN 1 AND 86400)").isEmpty()
+
+
+def test_more_rows_take_more_tasks(spark):
+    days = spark.createDataFrame([(1, dt.date(2024, 2, 1))], "owner_id long, day date")
+    assert overlaps._spread_by_day(days, 100 * overlaps.TASK_ROWS).rdd.getNumPartitions() == 100
