@@ -95,13 +95,31 @@ def test_many_tasks_are_not_broadcast_for_their_small_file(spark, tmp_path):
     assert "BroadcastHashJoin" not in _plan(tasks.alias("a").join(tasks.alias("b"), ["owner_id", "task_id"]))
 
 
-def test_a_replay_shuffles_the_log_for_names_and_for_scans_only(spark):
-    led, commands = load_clean(spark, data_dir("sf0.001")), read_table(spark, data_dir("sf0.001"), "commands")
-    plan = _plan(replay._closers(replay._outcomes(led, replay._whole_logs(led, commands))))
+def _log_shuffles(plan: str) -> int:
     lines = [(len(re.match("[ :]*", line).group()), line) for line in plan.splitlines()]
     shuffles = 0
     for k, (depth, line) in enumerate(lines):
         if " Exchange " in line.replace("- ", " "):
             below = next((n for n in range(k + 1, len(lines)) if lines[n][0] <= depth), len(lines))
             shuffles += any("FileScan" in x and "delta_s#" in x for _, x in lines[k + 1:below])
-    assert 1 <= shuffles <= 2, plan
+    return shuffles
+
+
+def test_a_replay_shuffles_the_log_for_names_and_for_scans_only(spark):
+    led, commands = load_clean(spark, data_dir("sf0.001")), read_table(spark, data_dir("sf0.001"), "commands")
+    plan = _plan(replay._closers(replay._outcomes(led, replay._whole_logs(led, commands))))
+    assert 1 <= _log_shuffles(plan) <= 2, plan
+
+
+def test_names_and_scans_share_one_shuffle_of_the_log(spark):
+    led, commands = load_clean(spark, data_dir("sf0.001")), read_table(spark, data_dir("sf0.001"), "commands")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        plan = _plan(replay._closers(replay._outcomes(led, replay._whole_logs(led, commands))))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert _log_shuffles(plan) == 1, plan
