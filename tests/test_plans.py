@@ -123,3 +123,9 @@ def test_names_and_scans_share_one_shuffle_of_the_log(spark):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert _log_shuffles(plan) == 1, plan
+
+
+def test_larger_tables_get_more_tasks_not_larger_ones(spark):
+    session.prepare(spark)
+    rows = spark.range(8_000_000, numPartitions=4).select(F.rand(1).alias("key"))
+    assert rows.repartition("key").rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
