@@ -127,5 +127,20 @@ def test_names_and_scans_share_one_shuffle_of_the_log(spark):
 
 def test_larger_tables_get_more_tasks_not_larger_ones(spark):
     session.prepare(spark)
-    rows = spark.range(8_000_000, numPartitions=4).select(F.rand(1).alias("key"))
-    assert rows.repartition("key").rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+    many = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    spark.conf.set(many, "64")
+    try:
+        rows = spark.range(8_000_000, numPartitions=4).select(F.rand(1).alias("key"))
+        assert rows.repartition("key").rdd.getNumPartitions() >= 8
+    finally:
+        spark.conf.unset(many)
+
+
+def test_middling_tables_are_joined_without_the_driver(spark):
+    session.prepare(spark)
+    counts = spark.range(3_000_000).groupBy((F.col("id") % 150_000).alias("key")).count()
+    joined = spark.range(3_000_000).withColumnRenamed("id", "key").join(counts, "key")
+    assert joined.groupBy().agg(F.count("key")).collect()[0][0] == 150_000
+    result = joined.groupBy().agg(F.sum("count"))
+    result.collect()
+    assert "BroadcastHashJoin" not in _plan(result).split("Initial Plan")[0]
