@@ -138,9 +138,9 @@ def test_larger_tables_get_more_tasks_not_larger_ones(spark):
 
 def test_middling_tables_are_joined_without_the_driver(spark):
     session.prepare(spark)
-    counts = spark.range(3_000_000).groupBy((F.col("id") % 150_000).alias("key")).count()
+    counts = spark.range(3_000_000).groupBy((F.col("id") % 60_000).alias("key")).count()
     joined = spark.range(3_000_000).withColumnRenamed("id", "key").join(counts, "key")
-    assert joined.groupBy().agg(F.count("key")).collect()[0][0] == 150_000
+    assert joined.groupBy().agg(F.count("key")).collect()[0][0] == 60_000
     result = joined.groupBy().agg(F.sum("count"))
     result.collect()
     assert "BroadcastHashJoin" not in _plan(result).split("Initial Plan")[0]
