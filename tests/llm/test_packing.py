@@ -1,4 +1,5 @@
 import os
+import re
 from itertools import combinations
 
 import numpy as np
@@ -59,3 +60,13 @@ def test_words_are_encoded_as_in_whole_texts():
     whole = [made.ids for made in Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)]
     made = packing.word_encoder(TOKENIZER).encode(texts)
     assert [np.frombuffer(b"".join(text), "<u4").tolist() for text in made] == whole
+
+
+def test_sentences_end_after_marks_and_at_line_breaks():
+    encoder = packing.word_encoder(TOKENIZER)
+    texts = ["One. Two!  Three?\nfour\n\n five. ", "", " ", "\n", "no end", ". .a b", "Café. 中文。 x"]
+    found = encoder.encode(texts)
+    for text, sentences in zip(texts, found, strict=True):
+        assert sentences == [b"".join(made) for made in encoder.encode(re.split(r"(?<=[.!?]) |\n", text))]
+    assert [len(sentences) for sentences in found] == [7, 1, 1, 2, 1, 2, 2]
+    assert encoder.encode([]) == []
