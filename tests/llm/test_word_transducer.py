@@ -2,6 +2,8 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
+import regex
 from tokenizers import Tokenizer
 
 from hourglass.llm import word_transducer
@@ -52,3 +54,12 @@ def test_shared_endings_are_stored_once():
 def test_empty_tables(spark):
     assert word_transducer.encode_documents(table(spark, []), TOKENIZER).count() == 0
     assert [row.ids for row in word_transducer.encode_documents(table(spark, [(None, None)]), TOKENIZER).collect()] == [[]]
+
+
+def test_words_begin_at_spaces_after_anything_but_white_space():
+    texts = ["", " ", "one two", " a  b\n c\t d ", "wide　 x  y  z  q\u0085 r", "中 文 à b", "", "\x1c ​ e", "end "]
+    cut, counts = word_transducer.cut_words(pa.array(["left out", *texts])[1:])
+    counts = [0, *counts.tolist()]
+    found = [cut[start:end].to_pylist() for start, end in zip(counts, counts[1:])]
+    assert found == [[word for word in regex.split(r"(?<=\S)(?= )", text) if word] for text in texts]
+    assert word_transducer.cut_words(pa.array(["a b", "c d"]), [1])[0].to_pylist() == ["a", " b", "c d"]
