@@ -1,4 +1,5 @@
 import math
+import pickle
 import zlib
 from collections import Counter
 
@@ -102,3 +103,23 @@ def test_blocks_do_not_change_counts(spark, monkeypatch):
 def test_missing_ids_repeated_rows_and_empty_tables(spark, rows):
     found = context_mixing.score_texts(table(spark, rows)).collect()
     assert len(found) == len(rows) and all(math.isfinite(row.score) for row in found)
+
+
+def test_common_beginnings_are_computed_once():
+    """Pairs in order give the same counts and scores with far fewer choices, also when a beginning has another word before."""
+    chunk = context_mixing.chunk_of_texts([prose(k, 60, 300).encode() for k in range(30)], np.arange(30) % 5 == 0)
+    text, n = chunk["pairs"], np.frombuffer(chunk["n"], np.int32)
+    code = context_mixing.byte_tree(np.bincount(np.frombuffer(text, np.uint8), minlength=256))
+    tables, none = np.ones((2, (1 << context_mixing.TABLE_BITS).sum()), np.float32), context_mixing.Shared(*np.zeros((3, 0)))
+    found = [context_mixing.choices(text, code, merged=merged) for merged in (False, True)]
+    known = [context_mixing.counted(some, n, tables, none) for some in found]
+    counts = [dict(zip(some.key.tolist(), zip(total[-1], ones[-1]))) for some, (total, ones) in zip(found, known)]
+    scores = [context_mixing.spelled(context_mixing.Mixer.new(), some, *own) for some, own in zip(found, known)]
+    assert len(found[1].key) < len(found[0].key) / 2 and counts[0] == counts[1] and np.allclose(*scores)
+
+
+def test_tables_are_sent_in_compressed_form():
+    counts = np.zeros((2, 1 << 16), np.float32)
+    counts[:, ::50] = np.arange(1311)
+    sent = pickle.dumps(context_mixing.Tables(counts))
+    assert len(sent) < counts.nbytes / 10 and (pickle.loads(sent).counts == counts).all()
