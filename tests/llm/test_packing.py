@@ -3,9 +3,10 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from hourglass.llm import packing
+from hourglass.llm import common, packing
 
 from .rows import ODD, prose, table
 
@@ -70,3 +71,10 @@ def test_sentences_end_after_marks_and_at_line_breaks():
         assert sentences == [b"".join(made) for made in encoder.encode(re.split(r"(?<=[.!?]) |\n", text))]
     assert [len(sentences) for sentences in found] == [7, 1, 1, 2, 1, 2, 2]
     assert encoder.encode([]) == []
+
+
+def test_small_batches_are_encoded_together():
+    batches = [pa.record_batch({"text": pa.array([character * 100] * 10)}) for character in "abcdefg"]
+    joined = list(common.large_batches(batches, "text", 3000))
+    assert [batch.num_rows for batch in joined] == [30, 30, 10]
+    assert pa.concat_batches(joined).equals(pa.concat_batches(batches))
